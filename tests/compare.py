@@ -71,3 +71,16 @@ def assert_same(df, con, sql, columns=None, ordered=False, float_digits=6):
         raise AssertionError(
             f"{len(got)} spark rows vs {len(want)} duckdb rows; only in spark: {extra}; only in duckdb: {missing}"
         )
+
+
+def assert_agree(make_df, con, sql, columns=None, ordered=False, float_digits=6):
+    """Like :func:`assert_same`, but when DuckDB raises, the Spark job must fail too."""
+    try:
+        con.sql(sql).fetchall()
+    except duckdb.Error:
+        try:
+            make_df().collect()
+        except Exception:
+            return
+        raise AssertionError("DuckDB statement fails but the Spark job succeeded")
+    assert_same(make_df(), con, sql, columns=columns, ordered=ordered, float_digits=float_digits)

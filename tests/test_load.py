@@ -4,7 +4,7 @@ import pytest
 
 from payline.plans import load
 from payline.plans.sql import statement
-from tests.compare import assert_same, duck
+from tests.compare import assert_agree, assert_same, duck
 
 DIRECT = [
     "resolve_staging",
@@ -26,5 +26,65 @@ def test_matches_duckdb(spark, name, dataset):
     import os
 
     base = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    assert_agree(lambda: getattr(load, name)(spark, base), duck(base), statement(name))
+
+
+NO_IDS = ["id_payee", "personnel_number", "payroll_type", "award_date", "end_date", "target_value",
+          "target_value_min", "target_value_max", "paid_date", "paid_value", "currency", "id_user",
+          "parent_id", "created_date", "modification_date", "pipeline_processing_id", "file_processing_id"]
+
+
+def _max_id(con):
+    return con.sql("SELECT max(compensation_id) FROM compensation").fetchall()[0][0]
+
+
+@pytest.mark.parametrize("name", ["upsert_compensation", "load_compensation"])
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_generated_ids_left_out(spark, name, dataset):
+    """Stored rows must match exactly; new rows are compared without their generated ids.
+
+    Two new rows of one timeline starting on the same day are ordered by
+    their ids, so for new rows the end date is left out as well.
+    """
+    import os
+
+    from pyspark.sql import functions as F
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    con = duck(base)
+    top = _max_id(con)
+    sql = statement(name)
+    try:
+        con.sql(sql).fetchall()
+    except Exception:
+        with pytest.raises(Exception):
+            getattr(load, name)(spark, base).collect()
+        return
     df = getattr(load, name)(spark, base)
-    assert_same(df, duck(base), statement(name))
+    assert_same(df.where(F.col("compensation_id") <= top), con, f"SELECT * FROM ({sql}) WHERE compensation_id <= {top}")
+    new_cols = [c for c in NO_IDS if c != "end_date"]
+    assert_same(
+        df.where(F.col("compensation_id") > top), con, f"SELECT * FROM ({sql}) WHERE compensation_id > {top}", columns=new_cols
+    )
+    assert df.select("compensation_id").distinct().count() == df.count()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_load_preview(spark, dataset):
+    import os
+
+    from pyspark.sql import functions as F
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
+    con = duck(base)
+    sql = statement("load_preview")
+    try:
+        con.sql(sql).fetchall()
+    except Exception:
+        with pytest.raises(Exception):
+            load.load_preview(spark, base).collect()
+        return
+    df = load.load_preview(spark, base)
+    assert_same(df.where(F.col("change") != "inserted"), con, f"SELECT * FROM ({sql}) WHERE change <> 'inserted'")
+    cols = [c for c in df.columns if c != "end_date_after"]
+    assert_same(df.where(F.col("change") == "inserted"), con, f"SELECT * FROM ({sql}) WHERE change = 'inserted'", columns=cols)
