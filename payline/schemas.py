@@ -165,3 +165,28 @@ USER_LIST_SCHEMA = T.StructType(
         T.StructField("last_name", T.StringType()),
     ]
 )
+
+FORM_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("id_histo", T.LongType()),
+        T.StructField("id_value", T.LongType()),
+        T.StructField("id_ind", T.LongType()),
+        T.StructField("id_field", T.LongType()),
+        T.StructField("id_step", T.LongType()),
+        T.StructField("input_value", T.StringType()),
+        T.StructField("input_value_int", T.IntegerType()),
+        T.StructField("input_value_numeric", T.DecimalType(18, 2)),
+        T.StructField("input_value_date", T.DateType()),
+        T.StructField("input_date", T.TimestampNTZType()),
+        T.StructField("id_user", T.LongType()),
+        T.StructField("comment_value", T.StringType()),
+        T.StructField("source_value", T.StringType()),
+        T.StructField("type_modification", T.StringType()),
+        T.StructField("id_org", T.LongType()),
+        T.StructField("value_type", T.IntegerType()),
+        T.StructField("id_sim", T.LongType()),
+        T.StructField("input_value_plaintext", T.StringType()),
+        T.StructField("date_histo", T.TimestampNTZType()),
+        T.StructField("user_histo", T.LongType()),
+    ]
+)

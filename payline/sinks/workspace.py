@@ -52,7 +52,7 @@ class Workspace:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _children(self, path: str) -> list[str]:
+    def children(self, path: str) -> list[str]:
         fs, p = self._fs_path(path)
         if not fs.exists(p):
             return []
@@ -68,7 +68,7 @@ class Workspace:
 
     # -- versioned tables --------------------------------------------------
     def versions(self, table: str) -> list[str]:
-        return sorted(v for v in self._children(self.path(table)) if v.startswith("v") and v[1:].isdigit())
+        return sorted(v for v in self.children(self.path(table)) if v.startswith("v") and v[1:].isdigit())
 
     def latest_path(self, table: str) -> str | None:
         done = [v for v in self.versions(table) if self.exists(f"{self.path(table)}/{v}/_SUCCESS")]
