@@ -9,15 +9,29 @@ from pyspark.sql import functions as F
 
 # Largest reference table (pay types, form fields, plans, mappings) that is broadcast.
 BROADCAST_ROW_LIMIT = 100_000
+# Plans whose optimizer estimate is at most this many bytes are broadcast without a count.
+BROADCAST_ESTIMATE_LIMIT = 1 << 20
+
+
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size) if isinstance(size, int) else int(size.toString())
+    except Exception:
+        return None
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to the planner.
+    """Broadcast ``df`` when its size is known to be small, else leave the join to the planner.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a big
-    table; beyond the bound the join falls back to a shuffle (and AQE may
-    still broadcast it at run time).
+    The optimizer's estimate (file sizes, never below the real size for the
+    scans and filters used here) decides without running anything when it is
+    at most 1 MiB; otherwise a count of at most ``max_rows + 1`` rows decides.
+    Beyond the bound the join shuffles, and AQE may still broadcast at run time.
     """
+    estimate = _estimated_bytes(df)
+    if estimate is not None and estimate <= BROADCAST_ESTIMATE_LIMIT:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -77,3 +91,14 @@ def dry_run_diff(before: DataFrame, after: DataFrame, key: str, columns: Sequenc
         .when(null_safe_differs("b", "a", columns), F.lit("updated"))
     )
     return joined.withColumn("change", change)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where a later step reads the same intermediate several times (a
+    self-join, a union of filtered branches): without it each branch would
+    recompute the whole upstream plan. It also cuts the lineage, so a lost
+    executor costs a re-read, not a recomputation.
+    """
+    return df.checkpoint(eager=True)

@@ -158,14 +158,21 @@ def letter_inputs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def letter_addressee(spark: SparkSession, base: str) -> DataFrame:
-    comp = rows(spark, base, [COMPENSATION_PLAN], PERSON)
-    promo = rows(spark, base, [PROMOTION_PLAN], PERSON)
-    parts = [
-        comp.select(*L.LETTER_KEY, F.lit("regular").alias("kind"), L.addressee().alias("addressee"), L.org_line("regular").alias("org_line")),
-        comp.select(*L.LETTER_KEY, F.lit("identified").alias("kind"), L.addressee().alias("addressee"), L.org_line("identified").alias("org_line")),
-        promo.select(*L.LETTER_KEY, F.lit("promotion").alias("kind"), L.addressee().alias("addressee"), L.org_line("promotion").alias("org_line")),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Addressee and organisation lines: regular and identified kinds on plan 31, promotion on 32.
+
+    One first-row aggregate over both plans, then one row per kind.
+    """
+    letters = rows(spark, base, [COMPENSATION_PLAN, PROMOTION_PLAN], PERSON)
+
+    def kind(name: str):
+        return F.struct(F.lit(name).alias("kind"), L.org_line(name).alias("org_line"))
+
+    kinds = F.when(
+        F.col("id_plan") == COMPENSATION_PLAN, F.array(kind("regular"), kind("identified"))
+    ).otherwise(F.array(kind("promotion")))
+    return letters.select(*L.LETTER_KEY, L.addressee().alias("addressee"), F.explode(kinds).alias("k")).select(
+        *L.LETTER_KEY, "k.kind", "addressee", "k.org_line"
+    )
 
 
 def letter_header(spark: SparkSession, base: str) -> DataFrame:
