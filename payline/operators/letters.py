@@ -91,15 +91,21 @@ LETTER_INPUT_COLUMNS = [
 ]
 
 
-def letter_rows(dataset: DataFrame, plans: Sequence[int], columns: Sequence[str] | None = None) -> DataFrame:
+def letter_rows(
+    dataset: DataFrame, plans: Sequence[int], columns: Sequence[str] | None = None, payee: int | None = None
+) -> DataFrame:
     """One row per (plan, payee) of ``plans`` with the letter columns of its first row.
 
     ``rows_in_dataset`` counts the pair's rows, copies included. The first
     row comes from a min over a struct led by ``id_histo``: a partial
     aggregate, so a payee with many copies is combined before the shuffle.
     ``columns`` narrows the result; the choice of row never depends on it.
+    ``payee`` selects one employee's letters (a preview); the default is
+    the whole plan.
     """
     rows = dataset.where(F.col("id_plan").isin(list(plans)))
+    if payee is not None:
+        rows = rows.where(F.col("id_payee") == payee)
     first = rows.groupBy(*LETTER_KEY).agg(
         F.min(F.struct("id_histo", *LETTER_INPUT_COLUMNS)).alias("f"), F.count(F.lit(1)).alias("rows_in_dataset")
     )
