@@ -29,7 +29,8 @@ def load_next_state(
     """The pay table after loading ``staged``: gate, resolve, upsert, close ends, resolve overlaps."""
     source = staging.resolve_staging(staged, payees, payroll_types)
     merged = upsert.upsert_compensation(compensation, source, now)
-    closed = timelines.close_end_dates(merged, payroll_types)
+    split = timelines.timelines_need_split(compensation, source, payroll_types)
+    closed = timelines.close_end_dates(merged, payroll_types, split=split)
     return overlaps.resolve_overlaps(closed)
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from payline.operators import overlaps, timelines
@@ -97,3 +98,49 @@ def test_end_dates_match_direct_rule_and_are_idempotent(spark, rows):
     assert key(spark_rows(once)) == key(brute_close(rows))
     twice = timelines.close_end_dates(once, types)
     assert key(spark_rows(twice)) == key(spark_rows(once))
+
+
+@FAST
+@given(tables(), st.integers(min_value=1, max_value=5))
+def test_split_timelines_match_single_task_windows(spark, rows, chunks):
+    from payline.operators.ordering import neighbours
+
+    df = compensation(spark, rows)
+    outputs = {"next_award": ("award_date", "next"), "prev_end": ("end_date", "prev")}
+    keys, order = ["personnel_number", "payroll_type"], ["award_date", "modification_date", "compensation_id"]
+    plain = neighbours(df, keys, order, outputs, split=False)
+    split = neighbours(df, keys, order, outputs, split=True, chunks=chunks)
+    cols = ["compensation_id", "next_award", "prev_end"]
+    assert sorted(map(tuple, plain.select(cols).collect())) == sorted(map(tuple, split.select(cols).collect()))
+
+
+def test_split_path_on_real_tables(spark):
+    import os
+
+    from payline.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    plain = timelines.close_end_dates(t.compensation, t.payroll_types, split=False)
+    split = timelines.close_end_dates(t.compensation, t.payroll_types, split=True)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    a = timelines.timeline_integrity(t.compensation, t.payroll_types, split=False)
+    b = timelines.timeline_integrity(t.compensation, t.payroll_types, split=True)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hot_timeline_is_spread_over_chunks(spark):
+    from payline.operators import ordering
+
+    # One employee holds most rows, as a placeholder number might.
+    rows = [comp_row(i, 1, "2070", BASE + dt.timedelta(days=i % 90), None) for i in range(1, 3001)]
+    rows += [comp_row(5000 + i, 2 + i % 7, "2070", BASE + dt.timedelta(days=i), None) for i in range(200)]
+    df = compensation(spark, rows)
+    keys, order = ["personnel_number"], ["award_date", "modification_date", "compensation_id"]
+    safe, skeys = ordering._safe_keys(df, keys)
+    chunked = safe.withColumn("c", ordering._chunk_of(safe, [*skeys, *order], 6))
+    spread = chunked.where(F.col("personnel_number") == "000000001").select("c").distinct().count()
+    assert spread >= 4
+    outputs = {"next_award": ("award_date", "next")}
+    plain = ordering.neighbours(df, keys, order, outputs, split=False).select("compensation_id", "next_award")
+    split = ordering.neighbours(df, keys, order, outputs, split=True, chunks=6).select("compensation_id", "next_award")
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
