@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from payline.operators import overlaps, staging, timelines, upsert
 from payline.operators.common import dry_run_diff
+from payline.operators.ordering import MAX_GROUP_ROWS, largest_group
 from payline.schemas import COMPENSATION_COLUMNS
 from payline.sinks.workspace import Workspace
 from payline.sources.tables import Tables
@@ -23,6 +24,12 @@ from payline.sources.tables import Tables
 LOAD_RUN = dt.datetime(2026, 5, 4, 10, 0, 0)
 
 
+def payees_need_split(compensation: DataFrame, source: DataFrame, limit: int = MAX_GROUP_ROWS) -> bool:
+    """Whether one payee's rows after the merge may exceed ``limit`` (stored largest + source largest)."""
+    stored = largest_group(compensation, ["id_payee"])
+    return stored > limit or stored + largest_group(source, ["id_payee"]) > limit
+
+
 def load_next_state(
     staged: DataFrame, payees: DataFrame, payroll_types: DataFrame, compensation: DataFrame, now: dt.datetime
 ) -> DataFrame:
@@ -31,7 +38,7 @@ def load_next_state(
     merged = upsert.upsert_compensation(compensation, source, now)
     split = timelines.timelines_need_split(compensation, source, payroll_types)
     closed = timelines.close_end_dates(merged, payroll_types, split=split)
-    return overlaps.resolve_overlaps(closed)
+    return overlaps.resolve_overlaps(closed, split=payees_need_split(compensation, source))
 
 
 def run_load(tables: Tables, ws: Workspace, now: dt.datetime, staged: DataFrame | None = None) -> DataFrame:

@@ -83,8 +83,9 @@ FAST = settings(max_examples=25, deadline=None, suppress_health_check=[HealthChe
 @FAST
 @given(tables())
 def test_precedence_matches_direct_rule(spark, rows):
-    got = overlaps.resolve_overlaps(compensation(spark, rows).repartition(3))
-    assert key(spark_rows(got)) == key(brute_overlaps(rows))
+    table = compensation(spark, rows).repartition(3)
+    assert key(spark_rows(overlaps.resolve_overlaps(table, split=False))) == key(brute_overlaps(rows))
+    assert key(spark_rows(overlaps.resolve_overlaps(table, split=True))) == key(brute_overlaps(rows))
 
 
 @FAST
@@ -123,6 +124,9 @@ def test_split_path_on_real_tables(spark):
     plain = timelines.close_end_dates(t.compensation, t.payroll_types, split=False)
     split = timelines.close_end_dates(t.compensation, t.payroll_types, split=True)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    plain = overlaps.resolve_overlaps(t.compensation, split=False)
+    split = overlaps.resolve_overlaps(t.compensation, split=True)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
     a = timelines.timeline_integrity(t.compensation, t.payroll_types, split=False)
     b = timelines.timeline_integrity(t.compensation, t.payroll_types, split=True)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -137,7 +141,7 @@ def test_hot_timeline_is_spread_over_chunks(spark):
     df = compensation(spark, rows)
     keys, order = ["personnel_number"], ["award_date", "modification_date", "compensation_id"]
     safe, skeys = ordering._safe_keys(df, keys)
-    chunked = safe.withColumn("c", ordering._chunk_of(safe, [*skeys, *order], 6))
+    chunked = safe.withColumn("c", ordering.chunk_of(safe, [*skeys, *order], 6))
     spread = chunked.where(F.col("personnel_number") == "000000001").select("c").distinct().count()
     assert spread >= 4
     outputs = {"next_award": ("award_date", "next")}
