@@ -148,3 +148,14 @@ def test_hot_timeline_is_spread_over_chunks(spark):
     plain = ordering.neighbours(df, keys, order, outputs, split=False).select("compensation_id", "next_award")
     split = ordering.neighbours(df, keys, order, outputs, split=True, chunks=6).select("compensation_id", "next_award")
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_title_split_path_on_real_tables(spark):
+    import os
+
+    from payline.sources.tables import Tables
+
+    titles = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).job_titles
+    plain = timelines.title_end_dates(titles, split=False)
+    split = timelines.title_end_dates(titles, split=True)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
