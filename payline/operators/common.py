@@ -13,7 +13,8 @@ BROADCAST_ROW_LIMIT = 100_000
 BROADCAST_ESTIMATE_LIMIT = 1 << 20
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes (from file sizes), or None if unavailable."""
     try:
         size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         return int(size) if isinstance(size, int) else int(size.toString())
@@ -29,7 +30,7 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     at most 1 MiB; otherwise a count of at most ``max_rows + 1`` rows decides.
     Beyond the bound the join shuffles, and AQE may still broadcast at run time.
     """
-    estimate = _estimated_bytes(df)
+    estimate = estimated_bytes(df)
     if estimate is not None and estimate <= BROADCAST_ESTIMATE_LIMIT:
         return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
