@@ -68,10 +68,6 @@ def whole(c: Column | str) -> Column:
     return format_amount(c, 0, grouping=True, brackets=True)
 
 
-def whole_or_empty(c: Column | str) -> Column:
-    return F.coalesce(whole(c), F.lit(""))
-
-
 # Print patterns used by the letters, by name: (decimals, grouping, brackets).
 PATTERNS = {
     "whole": (0, True, True),

@@ -49,7 +49,3 @@ def timestamp_suffix(now: dt.datetime) -> str:
     """Run time as ``yyyyMMddHHmmss``, used to name backups."""
     return now.strftime("%Y%m%d%H%M%S")
 
-
-def run_date(now: dt.datetime) -> dt.datetime:
-    """The run time truncated to midnight, as a publish stamps its updates."""
-    return dt.datetime(now.year, now.month, now.day)
