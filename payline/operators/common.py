@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table (pay types, form fields, plans, mappings) that is broadcast.
+# Largest lookup table (pay types, form fields, plans, mappings) that is broadcast.
 BROADCAST_ROW_LIMIT = 100_000
 # Plans whose optimizer estimate is at most this many bytes are broadcast without a count.
 BROADCAST_ESTIMATE_LIMIT = 1 << 20
