@@ -16,18 +16,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payline.config import require_shared_checkpoint_dir
 from payline.functions.dates import timestamp_suffix
 from payline.schemas import AUDIT_LOG_SCHEMA, RELEASE_LOG_SCHEMA
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    return root.rstrip("/")
+    return require_shared_checkpoint_dir(spark).rstrip("/")
 
 
 class Workspace:

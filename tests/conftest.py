@@ -4,16 +4,16 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from payline.config import configure
+
 
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="payline-tests-")
+    builder = configure(SparkSession.builder, {"spark.sql.shuffle.partitions": "8"})
     session = (
-        SparkSession.builder.master("local[8]")
+        builder.master("local[8]")
         .appName("payline-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
