@@ -150,3 +150,24 @@ def test_restore_to_cutoff(spark, versions, live, after, kept):
         assert [r.input_value for r in restored] == [after]
     purged = history.purge_history(hist, CUT).collect()
     assert sorted(r.input_value or "" for r in purged) == sorted(v or "" for v in kept)
+
+
+def test_upsert_is_idempotent_for_a_fixed_run_time(spark):
+    from payline.operators import upsert
+
+    now = dt.datetime(2026, 5, 4, 10)
+    stored = compensation(spark, [comp_row(1, 5, "2020", D(2024, 4, 1), D(2999, 1, 1), target_value=money(10))])
+    source = spark.createDataFrame(
+        [
+            (5, "000000005", "2020", D(2024, 4, 1), money(20), None, "CHF", 1, 11),
+            (5, "000000005", "2070", D(2025, 4, 1), money(30), money(3), "CHF", 1, 11),
+        ],
+        "id_payee bigint, personnel_number string, compensation_type string, award_date date, "
+        "target_value decimal(18,2), paid_value decimal(18,2), currency string, "
+        "pipeline_processing_id bigint, file_processing_id bigint",
+    )
+    once = upsert.upsert_compensation(stored, source, now).checkpoint()
+    once_rows = sorted(tuple(r) for r in once.collect())
+    twice_rows = sorted(tuple(r) for r in upsert.upsert_compensation(once, source, now).collect())
+    assert once_rows == twice_rows
+    assert [r.target_value for r in sorted(once.collect(), key=lambda r: r.award_date)] == [money(20), money(30)]
