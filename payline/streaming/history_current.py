@@ -51,7 +51,44 @@ def start(
     return writer.start()
 
 
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    """(number, path) of finished sub-folders named ``<prefix>=<number>``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+    return sorted(out)
+
+
 def current(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current version per cell over every written batch."""
-    updates = spark.read.schema(FORM_HISTORY_SCHEMA).parquet(f"{output_dir}/batch=*")
+    """The current version per cell: the latest snapshot plus every batch written after it."""
+    snapshots = _folders(spark, output_dir, "snapshot")
+    start = snapshots[-1][0] if snapshots else -1
+    paths = [p for n, p in _folders(spark, output_dir, "batch") if n > start]
+    if snapshots:
+        paths.append(snapshots[-1][1])
+    if not paths:
+        return spark.createDataFrame([], FORM_HISTORY_SCHEMA)
+    updates = spark.read.schema(FORM_HISTORY_SCHEMA).parquet(*paths)
     return _flatten(updates.groupBy(*FORM_KEY).agg(F.max(_version()).alias("v")))
+
+
+def compact(spark: SparkSession, output_dir: str) -> int | None:
+    """Write the current state as a snapshot after the newest batch; return its batch number.
+
+    Later reads start from the snapshot, so they no longer scan older batch
+    folders. Old folders are kept; a snapshot only shortens what is read.
+    """
+    batches = _folders(spark, output_dir, "batch")
+    if not batches:
+        return None
+    last = batches[-1][0]
+    current(spark, output_dir).write.mode("overwrite").parquet(f"{output_dir}/snapshot={last:09d}")
+    return last

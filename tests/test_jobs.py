@@ -127,6 +127,10 @@ def test_history_stream_restart_gives_the_same_state(spark):
     want = latest_version(Tables(spark, base).form_history)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    # After compaction the snapshot alone gives the same state.
+    assert history_current.compact(spark, out) is not None
+    again = history_current.current(spark, out)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
 def test_staging_stream_loads_each_file_once(spark):
