@@ -17,6 +17,8 @@ DIRECT = [
     "unresolved_staging_lines",
     "staging_key_conflicts",
     "compensation_backup",
+    "trim_overlaps_merge",
+    "overlap_trim_trial",
 ]
 
 
