@@ -118,7 +118,7 @@ class Workspace:
 
     def log_failure(self, process: str, step: str, error: BaseException, start: dt.datetime, user_id: int = -1) -> None:
         """Append one error row to the audit log."""
-        row = [("load", process, step, f"{process} failed", str(error), start, None, user_id, True, None)]
+        row = [("compensation", process, step, f"{process} failed", str(error), start, None, user_id, True, None)]
         self.append("audit_log", self.spark.createDataFrame(row, AUDIT_LOG_SCHEMA))
 
     def release_log(self) -> DataFrame:

@@ -147,3 +147,23 @@ def test_staging_stream_loads_each_file_once(spark):
     staging_files.start(spark, landing, tables, ws, ckpt, load.LOAD_RUN).awaitTermination()
     assert sorted(ws.children(ws.path(staging_files.STATE_TABLE))) == sorted(batches)
     assert staging_files.current(ws, tables).count() == first.count()
+
+
+def test_failed_publish_logs_and_keeps_both_tables(spark):
+    tables = Tables(spark, data("sf0.01"))
+    ws = Workspace.new_run(spark)
+    # Map the free-text title field as a paid amount (and treat it as numeric) so the cast fails.
+    bad = spark.createDataFrame(
+        [(1, 2024, "2020", None, "NEW_TITLE_2025", None, None, 31)],
+        "id bigint, year int, payroll_type_code string, target_field_code string, paid_field_code string, "
+        "target_min_field_code string, target_max_field_code string, plan_id bigint",
+    )
+    fields = tables.form_fields.withColumn("type_value", F.lit(2))
+    patched = Tables(spark, tables.base)
+    patched.__dict__["form_fields"] = fields
+    with pytest.raises(Exception):
+        publish.run_publish(patched, ws, 31, dt.datetime(2026, 5, 4), mapping=bad)
+    log = ws.read("audit_log").collect()
+    assert len(log) == 1 and log[0].process == "publish_plan"
+    assert ws.latest_path("compensation") is None
+    assert not ws.exists(ws.path("archive"))
