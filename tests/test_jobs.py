@@ -167,3 +167,14 @@ def test_failed_publish_logs_and_keeps_both_tables(spark):
     assert len(log) == 1 and log[0].process == "publish_plan"
     assert ws.latest_path("compensation") is None
     assert not ws.exists(ws.path("archive"))
+
+
+def test_staging_stream_reads_csv_sheets(spark):
+    tables = Tables(spark, data("sf0.001"))
+    ws = Workspace.new_run(spark)
+    landing = ws.path("sheets")
+    staged = tables.staging().where(F.col("qc_status_code").isNotNull())
+    staged.repartition(2).write.option("header", True).csv(landing)
+    staging_files.start(spark, landing, tables, ws, ws.path("ckpt"), load.LOAD_RUN, fmt="csv").awaitTermination()
+    assert len(ws.children(ws.path(staging_files.STATE_TABLE))) == 2
+    assert staging_files.current(ws, tables).count() >= tables.compensation.count()
