@@ -115,6 +115,24 @@ def preview_load(tables: Tables, now: dt.datetime) -> DataFrame:
     )
 
 
+def changes_by_file(tables: Tables, now: dt.datetime) -> DataFrame:
+    """Per upload file, how many pay rows a load would insert, update and delete.
+
+    Inserted and updated rows are counted under the file id they carry after
+    the load (a matched row takes its line's file id); deleted rows, and rows
+    changed only by end-date or overlap rules, under the file id they had.
+    """
+    before = tables.compensation
+    after = load_next_state(tables.staging(), tables.payees, tables.payroll_types, before, now)
+    diff = dry_run_diff(before, after, "compensation_id", COMPENSATION_COLUMNS).where(F.col("change").isNotNull())
+    file_id = F.when(F.col("change") == "deleted", F.col("b.file_processing_id")).otherwise(F.col("a.file_processing_id"))
+    return diff.groupBy(file_id.alias("file_processing_id")).agg(
+        F.count(F.when(F.col("change") == "inserted", 1)).alias("inserted"),
+        F.count(F.when(F.col("change") == "updated", 1)).alias("updated"),
+        F.count(F.when(F.col("change") == "deleted", 1)).alias("deleted"),
+    )
+
+
 # -- registered queries -------------------------------------------------------
 
 
@@ -163,6 +181,10 @@ def load_preview(spark: SparkSession, base: str) -> DataFrame:
     return preview_load(Tables(spark, base), LOAD_RUN)
 
 
+def load_changes_by_file(spark: SparkSession, base: str) -> DataFrame:
+    return changes_by_file(Tables(spark, base), LOAD_RUN)
+
+
 def staging_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     source = staging.resolve_staging(t.staging(), t.payees, t.payroll_types)

@@ -19,6 +19,7 @@ DIRECT = [
     "compensation_backup",
     "trim_overlaps_merge",
     "overlap_trim_trial",
+    "load_changes_by_file",
 ]
 
 
