@@ -22,6 +22,11 @@ def timeline_integrity_report(spark: SparkSession, base: str) -> DataFrame:
     return timelines.timeline_integrity(t.compensation, t.payroll_types)
 
 
+def timeline_breaks(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return timelines.timeline_breaks(t.compensation, t.payroll_types)
+
+
 def payees_by_row_count(spark: SparkSession, base: str) -> DataFrame:
     return summaries.payees_by_row_count(Tables(spark, base).compensation)
 

@@ -21,6 +21,7 @@ def base_of(dataset):
     [
         (reports, "compensation_as_of"),
         (reports, "timeline_integrity_report"),
+        (reports, "timeline_breaks"),
         (reports, "fiscal_year_pay_summary"),
         (reports, "duplicate_compensation_keys"),
         (maintenance, "title_end_dates"),
