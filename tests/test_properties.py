@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from payline.operators import overlaps, timelines
-from tests.builders import comp_row, compensation, payroll_types
+from tests.builders import comp_row, compensation, history_row, payroll_types
 
 BASE = dt.date(2024, 1, 1)
 TYPES = ["1600", "2020", "2070", "2071", "2080", "9999"]
@@ -159,3 +159,64 @@ def test_title_split_path_on_real_tables(spark):
     plain = timelines.title_end_dates(titles, split=False)
     split = timelines.title_end_dates(titles, split=True)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+CUTOFF = dt.datetime(2026, 4, 1)
+
+
+@st.composite
+def histories(draw):
+    rows, hid = [], 0
+    for key in [(0, 1019, 1), (1, 1020, 2), (0, 1021, 3)]:
+        for _ in range(draw(st.integers(0, 5))):
+            hid += 1
+            kind = draw(st.integers(0, 6))
+            if kind == 0:
+                date_histo = None
+            elif kind == 1:
+                date_histo = CUTOFF
+            else:
+                date_histo = CUTOFF + dt.timedelta(days=draw(st.integers(-20, 20)))
+            input_date = dt.datetime(2026, 1, 1) + dt.timedelta(days=draw(st.integers(0, 3)))
+            value = draw(st.sampled_from([None, "a", "b", "c"]))
+            rows.append(history_row(hid, key, date_histo, value, input_date))
+    live_keys = draw(st.lists(st.sampled_from([(0, 1019, 1), (1, 1020, 2), (0, 1021, 3)]), max_size=4))
+    return rows, live_keys
+
+
+def brute_restore(hist, live_keys):
+    out = []
+    for n, key in enumerate(live_keys):
+        versions = [h for h in hist if (h["id_ind"], h["id_field"], h["id_step"]) == key]
+        changed = any(h["date_histo"] is not None and h["date_histo"] > CUTOFF for h in versions)
+        if not changed:
+            out.append((key, "live"))
+            continue
+        before = [h for h in versions if h["date_histo"] is not None and h["date_histo"] < CUTOFF]
+        if not before:
+            continue
+        best = max(before, key=lambda h: (h["input_date"], h["id_histo"]))
+        out.append((key, best["input_value"]))
+    return sorted(out, key=str)
+
+
+@FAST
+@given(histories())
+def test_restore_matches_direct_rule(spark, case):
+    from payline.operators import history as hist_ops
+    from payline.schemas import FORM_VALUE_COLUMNS
+    from tests.builders import history as history_table
+
+    rows, live_keys = case
+    if not rows:
+        return
+    hist = history_table(spark, rows)
+    live_rows = [history_row(1000 + i, k, CUTOFF, "live") for i, k in enumerate(live_keys)]
+    live = history_table(spark, live_rows or [history_row(999, (8, 8, 8), None, "live")]).select(*FORM_VALUE_COLUMNS)
+    if not live_rows:
+        live = live.where(F.lit(False))
+    restored = hist_ops.restore_to_cutoff(live, hist, CUTOFF).collect()
+    got = sorted((((r.id_ind, r.id_field, r.id_step), r.input_value) for r in restored), key=str)
+    assert got == brute_restore(rows, live_keys)
+    purged = sorted(r.id_histo for r in hist_ops.purge_history(hist, CUTOFF).collect())
+    assert purged == sorted(h["id_histo"] for h in rows if h["date_histo"] is None or h["date_histo"] <= CUTOFF)
