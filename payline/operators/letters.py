@@ -172,7 +172,8 @@ def _text(amount: Column) -> Column:
 
 def _line(name: str, amount: Column, text: Column | None = None) -> Column:
     amount = amount.cast(MONEY)
-    return F.struct(F.lit(name).alias("line"), amount.alias("amount"), (text if text is not None else _text(amount)).alias("amount_text"))
+    shown = text if text is not None else _text(amount)
+    return F.struct(F.lit(name).alias("line"), amount.alias("amount"), shown.alias("amount_text"))
 
 
 def _forward_line(name: str, amount: Column, currency: Column | None, text: Column | None = None) -> Column:
@@ -269,7 +270,10 @@ def forward_lines() -> Column:
     lines = visible(
         [
             (~blank("rev_new_base_salary"), _forward_line("N1", c("rev_new_base_salary"), c("base_salary_currency"))),
-            (~blank("rev_target_tb_prof_staff"), _forward_line("N2", c("rev_target_tb_prof_staff"), c("target_bonus_currency"))),
+            (
+                ~blank("rev_target_tb_prof_staff"),
+                _forward_line("N2", c("rev_target_tb_prof_staff"), c("target_bonus_currency")),
+            ),
             (
                 ~(blank("rev_target_pe_min") & blank("rev_target_pe_max")),
                 _forward_line("N3", c("rev_target_pe_max"), None, next_year_range()),
@@ -336,8 +340,14 @@ def deferred_forward_lines() -> Column:
     lines = visible(
         [
             (F.lit(True), _forward_line("N1", c("rev_new_base_salary"), c("base_salary_currency"))),
-            (~blank("rev_target_tb_prof_staff"), _forward_line("N2", c("rev_target_tb_prof_staff"), c("target_bonus_currency"))),
-            (~(blank("rev_target_pe_min") & blank("rev_target_pe_max")), _forward_line("N3", c("rev_target_pe_max"), None, bounds)),
+            (
+                ~blank("rev_target_tb_prof_staff"),
+                _forward_line("N2", c("rev_target_tb_prof_staff"), c("target_bonus_currency")),
+            ),
+            (
+                ~(blank("rev_target_pe_min") & blank("rev_target_pe_max")),
+                _forward_line("N3", c("rev_target_pe_max"), None, bounds),
+            ),
             (~blank("rev_ltis_y1"), _forward_line("N4", c("rev_ltis_y1"), None)),
         ]
     )
@@ -358,7 +368,8 @@ def restricted_lines(entities: Sequence[str] = SUPPRESSED_ENTITIES) -> Column:
 
 
 def coinvestment_text() -> Column:
-    return concat_text(F.coalesce(c("bonus_currency"), F.lit("")), F.lit(" "), F.coalesce(whole("coinv_quota_amount"), F.lit("")))
+    currency = F.coalesce(c("bonus_currency"), F.lit(""))
+    return concat_text(currency, F.lit(" "), F.coalesce(whole("coinv_quota_amount"), F.lit("")))
 
 
 # -- promotion ----------------------------------------------------------------

@@ -58,7 +58,9 @@ def duplicate_keys(compensation: DataFrame) -> DataFrame:
     key = ["id_payee", "payroll_type", "award_date"]
     values = F.struct("target_value", "paid_value", "currency", "end_date")
     groups = (
-        compensation.where(F.col("id_payee").isNotNull() & F.col("payroll_type").isNotNull() & F.col("award_date").isNotNull())
+        compensation.where(
+            F.col("id_payee").isNotNull() & F.col("payroll_type").isNotNull() & F.col("award_date").isNotNull()
+        )
         .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
