@@ -89,13 +89,13 @@ class Workspace:
         except Exception:
             self._remove_own(target)
             raise
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def write_at(self, table: str, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write ``df`` to ``<table>/<name>`` (used for per-batch versions) and read it back."""
         target = f"{self.path(table)}/{name}"
         df.write.mode(mode).parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     # -- backups, archives, logs -------------------------------------------
     def backup(self, table: str, df: DataFrame, now: dt.datetime) -> DataFrame:
@@ -103,7 +103,7 @@ class Workspace:
         name = f"{table}_{timestamp_suffix(now)}"
         target = self.path(name)
         df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def replace_slice(self, table: str, df: DataFrame, column: str, value) -> None:
         """Replace one partition of ``table`` (static overwrite: an empty slice clears it)."""
