@@ -30,6 +30,8 @@ def test_no_cartesian_product_or_python(spark, module, name):
     plan = physical(getattr(module, name)(spark, base))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert bad not in plan, f"{name}: {bad}"
+    # A window or aggregate without keys would pull a whole table into one task.
+    assert "SinglePartition" not in plan, f"{name}: single-partition exchange"
 
 
 def test_plan_filter_and_pruning_reach_the_scan(spark):
