@@ -1,7 +1,7 @@
 """Run a job from the command line: ``python -m payline <job> --base <folder> [options]``.
 
 On a cluster, ship the package and submit this file, e.g.
-``spark-submit --py-files payline.zip payline/__main__.py load --base s3://bucket/store``.
+``spark-submit --py-files payline.zip payline/__main__.py load --base /shared/compensation_store``.
 
 Each job reads the store under ``--base`` and writes into ``--workspace``
 (default: a fresh folder under the session's ``spark.checkpoint.dir``).
