@@ -138,21 +138,25 @@ def write_letters(ws: Workspace, table: str, content: DataFrame, plan: int) -> D
 
 
 def regular_letters(spark: SparkSession, base: str) -> DataFrame:
+    """Regular compensation-letter content for the standard plan, written by plan."""
     letters = rows(spark, base, [COMPENSATION_PLAN], PERSON, HEADER, REGION, BONUS, FORWARD, TARGETS, RANGES, FX)
     return write_letters(Workspace.new_run(spark), "regular_letters", regular_content(letters), COMPENSATION_PLAN)
 
 
 def identified_letters(spark: SparkSession, base: str) -> DataFrame:
+    """Identified-staff letter content for the standard plan, written by plan."""
     letters = rows(spark, base, [COMPENSATION_PLAN], PERSON, HEADER, REGION, BONUS, FORWARD, TARGETS, RANGES, FX, IDENTIFIED)
     return write_letters(Workspace.new_run(spark), "identified_letters", identified_content(letters), COMPENSATION_PLAN)
 
 
 def promotion_letters(spark: SparkSession, base: str) -> DataFrame:
+    """Promotion and election letter content for the promotion plan, written by plan."""
     letters = rows(spark, base, [PROMOTION_PLAN], PERSON, HEADER, PROMOTION)
     return write_letters(Workspace.new_run(spark), "promotion_letters", promotion_content(letters), PROMOTION_PLAN)
 
 
 def letter_inputs(spark: SparkSession, base: str) -> DataFrame:
+    """One letter input row per employee of the standard plan, from its first dataset row."""
     letters = rows(spark, base, [COMPENSATION_PLAN], ["bonus_year", "target_bonus_year", "firstname", "lastname"])
     return letters.select("id_histo", *L.LETTER_KEY, "bonus_year", "target_bonus_year", "firstname", "lastname", "rows_in_dataset")
 
@@ -176,6 +180,7 @@ def letter_addressee(spark: SparkSession, base: str) -> DataFrame:
 
 
 def letter_header(spark: SparkSession, base: str) -> DataFrame:
+    """Dateline and title of each compensation letter (plan 31) and promotion letter (plan 32)."""
     letters = rows(spark, base, [COMPENSATION_PLAN, PROMOTION_PLAN], HEADER)
     promo = F.col("id_plan") == PROMOTION_PLAN
     return letters.select(
@@ -186,6 +191,7 @@ def letter_header(spark: SparkSession, base: str) -> DataFrame:
 
 
 def letter_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Wording variant, footnote set and signer group of each regular letter."""
     letters = rows(spark, base, [COMPENSATION_PLAN], REGION, ["is_usa"])
     return letters.select(
         *L.LETTER_KEY,
@@ -197,11 +203,13 @@ def letter_variants(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bonus_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Visible lines of each regular letter's bonus table."""
     letters = rows(spark, base, [COMPENSATION_PLAN], BONUS)
     return letters.select(*L.LETTER_KEY, L.bonus_lines().alias("bonus_lines"), L.bonus_notice().alias("bonus_notice"))
 
 
 def forward_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Visible lines of each regular letter's next-year table."""
     letters = rows(spark, base, [COMPENSATION_PLAN], FORWARD)
     return letters.select(
         *L.LETTER_KEY,
@@ -212,11 +220,13 @@ def forward_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def empty_section_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Regular letters whose bonus or next-year table would be empty."""
     letters = rows(spark, base, [COMPENSATION_PLAN], BONUS, FORWARD)
     return letters.select(*L.LETTER_KEY, L.bonus_notice().alias("bonus_empty"), L.forward_notice().alias("forward_empty"))
 
 
 def target_annotation(spark: SparkSession, base: str) -> DataFrame:
+    """The target notes printed beside the staff bonus lines."""
     letters = rows(spark, base, [COMPENSATION_PLAN], REGION, TARGETS)
     return letters.select(
         *L.LETTER_KEY,
@@ -227,6 +237,7 @@ def target_annotation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def point_range_label(spark: SparkSession, base: str) -> DataFrame:
+    """The profit-sharing point ranges as each letter prints them."""
     letters = rows(spark, base, [COMPENSATION_PLAN], REGION, RANGES)
     return letters.select(
         *L.LETTER_KEY,
@@ -237,31 +248,37 @@ def point_range_label(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fx_note(spark: SparkSession, base: str) -> DataFrame:
+    """The franc exchange-rate note of letters outside the Swiss region."""
     letters = rows(spark, base, [COMPENSATION_PLAN], REGION, FX)
     return letters.select(*L.LETTER_KEY, L.fx_label().alias("fx_label"), L.fx_rate_text().alias("fx_rate_text"))
 
 
 def deferred_bonus_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Visible lines of each identified letter's bonus table, with deferral and payout."""
     letters = rows(spark, base, [COMPENSATION_PLAN], BONUS, IDENTIFIED)
     return letters.select(*L.LETTER_KEY, L.deferred_bonus_lines().alias("bonus_lines"), L.suppressed().alias("bonus_suppressed"))
 
 
 def deferred_forward_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Visible next-year lines of each identified letter."""
     letters = rows(spark, base, [COMPENSATION_PLAN], FORWARD)
     return letters.select(*L.LETTER_KEY, L.deferred_forward_lines().alias("forward_lines"))
 
 
 def entity_suppression(spark: SparkSession, base: str) -> DataFrame:
+    """Identified letters whose tables are withheld for their legal entity."""
     letters = rows(spark, base, [COMPENSATION_PLAN], ["org_legal_entity_code"])
     return letters.select(*L.LETTER_KEY, "org_legal_entity_code", L.suppressed().alias("suppressed"))
 
 
 def restricted_account_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Visible lines of each identified letter's deferred-balance table."""
     letters = rows(spark, base, [COMPENSATION_PLAN], IDENTIFIED)
     return letters.select(*L.LETTER_KEY, L.restricted_lines().alias("restricted_lines"))
 
 
 def regulatory_notes(spark: SparkSession, base: str) -> DataFrame:
+    """Deferral and co-investment figures of each identified letter."""
     letters = rows(spark, base, [COMPENSATION_PLAN], FX, IDENTIFIED)
     return letters.select(
         *L.LETTER_KEY,
@@ -272,6 +289,7 @@ def regulatory_notes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def promotion_wording(spark: SparkSession, base: str) -> DataFrame:
+    """Subject, closing and title style of each promotion letter."""
     letters = rows(spark, base, [PROMOTION_PLAN], PROMOTION, ["is_usa"])
     return letters.select(
         *L.LETTER_KEY,
@@ -282,6 +300,7 @@ def promotion_wording(spark: SparkSession, base: str) -> DataFrame:
 
 
 def letter_slots(spark: SparkSession, base: str) -> DataFrame:
+    """Names, years and dates that fill the fixed letter wording."""
     letters = rows(spark, base, [COMPENSATION_PLAN, PROMOTION_PLAN], PERSON, HEADER)
     return letters.select(
         *L.LETTER_KEY,
@@ -319,6 +338,7 @@ def format_amounts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sum_per_letter(spark: SparkSession, base: str) -> DataFrame:
+    """Years summed over each letter's dataset rows, exposing repeated rows."""
     ds = Tables(spark, base).review_dataset
     return ds.groupBy(*L.LETTER_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -328,16 +348,19 @@ def sum_per_letter(spark: SparkSession, base: str) -> DataFrame:
 
 
 def point_valuation(spark: SparkSession, base: str) -> DataFrame:
+    """Points valued in the bonus currency, beside the stored value."""
     letters = rows(spark, base, [COMPENSATION_PLAN], ["rev_pep", "pe_point_value_chf", "fxrate_ccy_chf", "pe_value_current_ccy"])
     return letters.select(*L.LETTER_KEY, M.point_valuation().alias("points_value"), F.col("pe_value_current_ccy").alias("stored_value"))
 
 
 def total_bonus(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of each letter's bonus components, beside the stored total."""
     letters = rows(spark, base, [COMPENSATION_PLAN], M.BONUS_COMPONENTS, ["total_bonus_ccy"])
     return letters.select(*L.LETTER_KEY, M.computed_total().alias("computed_total"), F.col("total_bonus_ccy").alias("stored_total"))
 
 
 def deferral_amount(spark: SparkSession, base: str) -> DataFrame:
+    """Deferral percentage of net variable pay, beside the stored deferral."""
     letters = rows(spark, base, [COMPENSATION_PLAN], ["deferral_3y_pct", "net_variable_income", "deferred_cash_bonus_amount"])
     return letters.select(
         *L.LETTER_KEY,
@@ -347,6 +370,7 @@ def deferral_amount(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coinvestment_quota(spark: SparkSession, base: str) -> DataFrame:
+    """Co-investment percentage of net variable pay, beside the stored quota."""
     letters = rows(spark, base, [COMPENSATION_PLAN], ["coinv_overall_pct", "net_variable_income", "coinv_quota_amount"])
     return letters.select(
         *L.LETTER_KEY,
@@ -356,6 +380,7 @@ def coinvestment_quota(spark: SparkSession, base: str) -> DataFrame:
 
 
 def restricted_balance(spark: SparkSession, base: str) -> DataFrame:
+    """New restricted balance from this and the two previous years' deferrals."""
     letters = rows(
         spark, base, [COMPENSATION_PLAN], ["deferred_cash_bonus_amount", "deferred_amount_ym1", "deferred_amount_ym2", "total_restricted_y"]
     )
@@ -370,6 +395,7 @@ def restricted_balance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def letter_total_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Letters whose printed total differs from the sum of their components."""
     letters = rows(spark, base, [COMPENSATION_PLAN], M.BONUS_COMPONENTS, ["total_bonus_ccy"])
     computed = M.computed_total()
     out = letters.select(*L.LETTER_KEY, "total_bonus_ccy", computed.alias("computed_total"))

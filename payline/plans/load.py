@@ -137,6 +137,7 @@ def changes_by_file(tables: Tables, now: dt.datetime) -> DataFrame:
 
 
 def load_compensation(spark: SparkSession, base: str) -> DataFrame:
+    """Load the staged upload into compensation with the standard run time; writes the next version."""
     return run_load(Tables(spark, base), Workspace.new_run(spark), LOAD_RUN)
 
 
@@ -149,43 +150,52 @@ def staging_quality_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resolve_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Typed source rows of the staged upload, resolved to payees and active pay types."""
     t = Tables(spark, base)
     return staging.resolve_staging(t.staging(), t.payees, t.payroll_types)
 
 
 def upsert_compensation(spark: SparkSession, base: str) -> DataFrame:
+    """Compensation after merging the resolved upload, before end dates and overlaps."""
     t = Tables(spark, base)
     source = staging.resolve_staging(t.staging(), t.payees, t.payroll_types)
     return upsert.upsert_compensation(t.compensation, source, LOAD_RUN)
 
 
 def next_end_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Proposed end date of every active pay row: the day before the next award in its timeline."""
     t = Tables(spark, base)
     return timelines.next_end_dates(t.compensation, t.payroll_types)
 
 
 def close_end_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Compensation with every active timeline's end dates recomputed."""
     t = Tables(spark, base)
     return timelines.close_end_dates(t.compensation, t.payroll_types)
 
 
 def overlap_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """For each legacy-bonus row, the professional periods covering its start or starting inside it."""
     return overlaps.overlap_candidates(Tables(spark, base).compensation)
 
 
 def resolve_overlaps(spark: SparkSession, base: str) -> DataFrame:
+    """Compensation after giving professional bonus precedence over overlapping legacy periods."""
     return overlaps.resolve_overlaps(Tables(spark, base).compensation)
 
 
 def load_preview(spark: SparkSession, base: str) -> DataFrame:
+    """What the standard load would insert, update and delete, without writing."""
     return preview_load(Tables(spark, base), LOAD_RUN)
 
 
 def load_changes_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per upload file, the rows the standard load would insert, update and delete."""
     return changes_by_file(Tables(spark, base), LOAD_RUN)
 
 
 def staging_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Upload keys given by several kept lines, and whether they would hit a stored row."""
     t = Tables(spark, base)
     source = staging.resolve_staging(t.staging(), t.payees, t.payroll_types)
     return staging.key_conflicts(source, t.compensation)
@@ -200,16 +210,20 @@ def unresolved_staging_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compensation_backup(spark: SparkSession, base: str) -> DataFrame:
+    """A stamped copy of compensation in a fresh workspace; refuses to overwrite a copy."""
     return Workspace.new_run(spark).backup("compensation", Tables(spark, base).compensation, LOAD_RUN)
 
 
 def interval_overlap_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every legacy/professional pair of one payee sharing at least one day, with its kind."""
     return overlaps.overlap_pairs(Tables(spark, base).compensation)
 
 
 def trim_overlaps_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Compensation after the trial overlap rule; fails when a legacy period overlaps two."""
     return overlaps.trim_overlaps_merge(Tables(spark, base).compensation)
 
 
 def overlap_trim_trial(spark: SparkSession, base: str) -> DataFrame:
+    """Dry run of the trial overlap rule on the payees it can handle."""
     return overlaps.trim_trial(Tables(spark, base).compensation)

@@ -101,29 +101,35 @@ def run_enable_payroll_type(
 
 
 def title_end_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Job titles with end dates recomputed per employee."""
     return close_titles(Tables(spark, base).job_titles)
 
 
 def insert_new_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Job titles after adding the standard plan's new-title form values; writes a version."""
     return run_insert_titles(Tables(spark, base), Workspace.new_run(spark), MAINTENANCE_RUN)
 
 
 def correct_mapping(spark: SparkSession, base: str) -> DataFrame:
+    """The mapping after correcting the codes of the rows with the old paid code."""
     m = Tables(spark, base).pay_mapping
     cond = (F.col("year") == CORRECTION_YEAR) & (F.col("paid_field_code") == CORRECTION_OLD_PAID)
     return mp.update_where(m, cond, CORRECTION_CODES)
 
 
 def seed_mapping_once(spark: SparkSession, base: str) -> DataFrame:
+    """The mapping after seeding the next plan's rows once, logged in the release log."""
     return run_seed(Tables(spark, base), Workspace.new_run(spark), SEED_SCRIPT, SEED_FROM_PLAN, SEED_TO_PLAN, MAINTENANCE_RUN)
 
 
 def mapping_code_check(spark: SparkSession, base: str) -> DataFrame:
+    """Every mapping code with its exact, loose and numeric form-field matches."""
     t = Tables(spark, base)
     return mp.code_check(t.pay_mapping, t.form_fields)
 
 
 def enable_payroll_type(spark: SparkSession, base: str) -> DataFrame:
+    """Activate the long-term incentive type, map its field and republish the plan."""
     return run_enable_payroll_type(
         Tables(spark, base), Workspace.new_run(spark), ENABLE_DESCRIPTION, ENABLE_PLAN_NAME, ENABLE_YEAR, ENABLE_FIELD, PUBLISH_RUN
     )

@@ -14,30 +14,37 @@ AS_OF_DAY = dt.date(2025, 12, 31)
 
 
 def compensation_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Pay rows in effect on the standard as-of day, flagging pairs with several."""
     return timelines.in_effect(Tables(spark, base).compensation, AS_OF_DAY)
 
 
 def timeline_integrity_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per active timeline: open, missing and inverted ends, overlaps and gaps."""
     t = Tables(spark, base)
     return timelines.timeline_integrity(t.compensation, t.payroll_types)
 
 
 def timeline_breaks(spark: SparkSession, base: str) -> DataFrame:
+    """Each consecutive pair of an active timeline that overlaps or leaves a gap."""
     t = Tables(spark, base)
     return timelines.timeline_breaks(t.compensation, t.payroll_types)
 
 
 def payees_by_row_count(spark: SparkSession, base: str) -> DataFrame:
+    """Payees ranked by their legacy and professional bonus rows."""
     return summaries.payees_by_row_count(Tables(spark, base).compensation)
 
 
 def fiscal_year_pay_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, payees and target and paid totals per fiscal year, pay type and currency."""
     return summaries.fiscal_year_pay_summary(Tables(spark, base).compensation)
 
 
 def paid_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of paid values per fiscal year and type."""
     return summaries.paid_value_quantiles(Tables(spark, base).compensation)
 
 
 def duplicate_compensation_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Merge keys held by several compensation rows."""
     return summaries.duplicate_keys(Tables(spark, base).compensation)

@@ -42,39 +42,48 @@ def preview_rollback(tables: Tables, cutoff: dt.datetime) -> DataFrame:
 
 
 def rollback_form_values(spark: SparkSession, base: str) -> DataFrame:
+    """Roll form values back to the standard cutoff; writes values and purged history."""
     return run_rollback(Tables(spark, base), Workspace.new_run(spark), ROLLBACK_CUTOFF)
 
 
 def rollback_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Which live form cells a rollback to the standard cutoff would restore or delete."""
     return preview_rollback(Tables(spark, base), ROLLBACK_CUTOFF)
 
 
 def changed_form_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Form cells with history recorded after the standard cutoff."""
     return history.changed_keys(Tables(spark, base).form_history, ROLLBACK_CUTOFF)
 
 
 def latest_form_version(spark: SparkSession, base: str) -> DataFrame:
+    """Each form cell's newest history version."""
     return history.latest_version(Tables(spark, base).form_history)
 
 
 def form_values_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each form cell's value as it stood before the standard as-of moment."""
     return history.version_as_of(Tables(spark, base).form_history, AS_OF, AS_OF_COLUMNS)
 
 
 def restore_to_cutoff(spark: SparkSession, base: str) -> DataFrame:
+    """Live form values after restoring cells changed after the standard cutoff."""
     t = Tables(spark, base)
     return history.restore_to_cutoff(t.form_values, t.form_history, ROLLBACK_CUTOFF)
 
 
 def purge_history(spark: SparkSession, base: str) -> DataFrame:
+    """Form history without versions recorded after the standard cutoff."""
     return history.purge_history(Tables(spark, base).form_history, ROLLBACK_CUTOFF)
 
 
 def form_values_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Live form cells that disagree with their newest history version or lack one side."""
     t = Tables(spark, base)
     return history.drift(t.form_values, t.form_history)
 
 
 def form_edit_activity(spark: SparkSession, base: str) -> DataFrame:
+    """History volume per form field and recording day."""
     t = Tables(spark, base)
     return history.edit_activity(t.form_history, t.form_fields)
