@@ -35,7 +35,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--staged", help="staged upload to load instead of the store's staging table")
     p.add_argument("--staged-format", default="parquet", choices=["parquet", "csv"])
     p.add_argument("--cutoff", type=_time, default=rollback.ROLLBACK_CUTOFF, help="rollback cutoff, ISO format")
-    p.add_argument("--letters", default="regular", choices=["regular", "identified", "promotion"])
+    p.add_argument("--letters", default="regular", choices=["regular", "identified", "promotion", "compensation"])
     p.add_argument("--script", default=maintenance.SEED_SCRIPT, help="release-log name of a mapping seed")
     p.add_argument("--to-plan", type=int, default=maintenance.SEED_TO_PLAN, help="plan a mapping seed is for")
     return p
@@ -55,6 +55,9 @@ def run(args: argparse.Namespace, spark: SparkSession):
         return rollback.run_rollback(tables, ws, args.cutoff)
     if args.job == "seed-mapping":
         return maintenance.run_seed(tables, ws, args.script, args.plan, args.to_plan, now)
+    if args.letters == "compensation":
+        written = letters.run_compensation_letters(tables, ws, args.plan)
+        return written["regular_letters"].unionByName(written["identified_letters"], allowMissingColumns=True)
     content = {
         "regular": letters.regular_content,
         "identified": letters.identified_content,

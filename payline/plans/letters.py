@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from payline.functions.amounts import PATTERNS, format_pattern
 from payline.operators import letters as L
 from payline.operators import measures as M
+from payline.operators.common import materialize
 from payline.sinks.workspace import Workspace
 from payline.sources.tables import Tables
 
@@ -134,6 +135,22 @@ def write_letters(ws: Workspace, table: str, content: DataFrame, plan: int) -> D
     return written.withColumn("id_plan", F.col("id_plan").cast("bigint")).select(*content.columns)
 
 
+ALL_GROUPS = [PERSON, HEADER, REGION, BONUS, FORWARD, TARGETS, RANGES, FX, IDENTIFIED]
+
+
+def run_compensation_letters(tables: Tables, ws: Workspace, plan: int = COMPENSATION_PLAN) -> dict[str, DataFrame]:
+    """Write the regular and identified letters of ``plan`` from one pass over the dataset.
+
+    The first-row aggregate runs once and is checkpointed; both contents are
+    projections of it, each written to its letters table partitioned by plan.
+    """
+    first = materialize(L.letter_rows(tables.review_dataset, [plan], _cols(*ALL_GROUPS)))
+    return {
+        "regular_letters": write_letters(ws, "regular_letters", regular_content(first), plan),
+        "identified_letters": write_letters(ws, "identified_letters", identified_content(first), plan),
+    }
+
+
 # -- registered queries -------------------------------------------------------
 
 

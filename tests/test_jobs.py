@@ -178,3 +178,14 @@ def test_staging_stream_reads_csv_sheets(spark):
     staging_files.start(spark, landing, tables, ws, ws.path("ckpt"), load.LOAD_RUN, fmt="csv").awaitTermination()
     assert len(ws.children(ws.path(staging_files.STATE_TABLE))) == 2
     assert staging_files.current(ws, tables).count() >= tables.compensation.count()
+
+
+def test_compensation_letters_in_one_pass_match_the_single_jobs(spark):
+    from payline.plans import letters
+
+    base = data("sf0.01")
+    ws = Workspace.new_run(spark)
+    both = letters.run_compensation_letters(Tables(spark, base), ws)
+    for name in ("regular_letters", "identified_letters"):
+        single = getattr(letters, name)(spark, base)
+        assert both[name].exceptAll(single).count() == 0 and single.exceptAll(both[name]).count() == 0
