@@ -162,7 +162,7 @@ def regular_letters(spark: SparkSession, base: str) -> DataFrame:
 
 def identified_letters(spark: SparkSession, base: str) -> DataFrame:
     """Identified-staff letter content for the standard plan, written by plan."""
-    letters = rows(spark, base, [COMPENSATION_PLAN], PERSON, HEADER, REGION, BONUS, FORWARD, TARGETS, RANGES, FX, IDENTIFIED)
+    letters = rows(spark, base, [COMPENSATION_PLAN], *ALL_GROUPS)
     return write_letters(Workspace.new_run(spark), "identified_letters", identified_content(letters), COMPENSATION_PLAN)
 
 
@@ -175,7 +175,8 @@ def promotion_letters(spark: SparkSession, base: str) -> DataFrame:
 def letter_inputs(spark: SparkSession, base: str) -> DataFrame:
     """One letter input row per employee of the standard plan, from its first dataset row."""
     letters = rows(spark, base, [COMPENSATION_PLAN], ["bonus_year", "target_bonus_year", "firstname", "lastname"])
-    return letters.select("id_histo", *L.LETTER_KEY, "bonus_year", "target_bonus_year", "firstname", "lastname", "rows_in_dataset")
+    cols = ["bonus_year", "target_bonus_year", "firstname", "lastname", "rows_in_dataset"]
+    return letters.select("id_histo", *L.LETTER_KEY, *cols)
 
 
 def letter_addressee(spark: SparkSession, base: str) -> DataFrame:
@@ -239,7 +240,9 @@ def forward_lines(spark: SparkSession, base: str) -> DataFrame:
 def empty_section_flags(spark: SparkSession, base: str) -> DataFrame:
     """Regular letters whose bonus or next-year table would be empty."""
     letters = rows(spark, base, [COMPENSATION_PLAN], BONUS, FORWARD)
-    return letters.select(*L.LETTER_KEY, L.bonus_notice().alias("bonus_empty"), L.forward_notice().alias("forward_empty"))
+    return letters.select(
+        *L.LETTER_KEY, L.bonus_notice().alias("bonus_empty"), L.forward_notice().alias("forward_empty")
+    )
 
 
 def target_annotation(spark: SparkSession, base: str) -> DataFrame:
@@ -273,7 +276,9 @@ def fx_note(spark: SparkSession, base: str) -> DataFrame:
 def deferred_bonus_lines(spark: SparkSession, base: str) -> DataFrame:
     """Visible lines of each identified letter's bonus table, with deferral and payout."""
     letters = rows(spark, base, [COMPENSATION_PLAN], BONUS, IDENTIFIED)
-    return letters.select(*L.LETTER_KEY, L.deferred_bonus_lines().alias("bonus_lines"), L.suppressed().alias("bonus_suppressed"))
+    return letters.select(
+        *L.LETTER_KEY, L.deferred_bonus_lines().alias("bonus_lines"), L.suppressed().alias("bonus_suppressed")
+    )
 
 
 def deferred_forward_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -367,13 +372,17 @@ def sum_per_letter(spark: SparkSession, base: str) -> DataFrame:
 def point_valuation(spark: SparkSession, base: str) -> DataFrame:
     """Points valued in the bonus currency, beside the stored value."""
     letters = rows(spark, base, [COMPENSATION_PLAN], ["rev_pep", "pe_point_value_chf", "fxrate_ccy_chf", "pe_value_current_ccy"])
-    return letters.select(*L.LETTER_KEY, M.point_valuation().alias("points_value"), F.col("pe_value_current_ccy").alias("stored_value"))
+    return letters.select(
+        *L.LETTER_KEY, M.point_valuation().alias("points_value"), F.col("pe_value_current_ccy").alias("stored_value")
+    )
 
 
 def total_bonus(spark: SparkSession, base: str) -> DataFrame:
     """Sum of each letter's bonus components, beside the stored total."""
     letters = rows(spark, base, [COMPENSATION_PLAN], M.BONUS_COMPONENTS, ["total_bonus_ccy"])
-    return letters.select(*L.LETTER_KEY, M.computed_total().alias("computed_total"), F.col("total_bonus_ccy").alias("stored_total"))
+    return letters.select(
+        *L.LETTER_KEY, M.computed_total().alias("computed_total"), F.col("total_bonus_ccy").alias("stored_total")
+    )
 
 
 def deferral_amount(spark: SparkSession, base: str) -> DataFrame:
