@@ -94,3 +94,15 @@ def test_first_row_wins_and_copies_are_counted(spark):
             ds = ds.withColumn(col, F.lit(None).cast("string"))
     got = L.letter_rows(ds, [31]).first()
     assert (got.firstname, got.rows_in_dataset) == ("Bo", 3)
+
+
+def test_single_payee_preview(spark):
+    import os
+
+    from payline.sources.tables import Tables
+
+    ds = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).review_dataset
+    payee = ds.where(F.col("id_plan") == 31).select("id_payee").first()[0]
+    one_letter = L.letter_rows(ds, [31], payee=payee).collect()
+    whole_plan = {r.id_payee: r for r in L.letter_rows(ds, [31]).collect()}
+    assert len(one_letter) == 1 and one_letter[0] == whole_plan[payee]
