@@ -76,12 +76,15 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     terms = F.transform("terms", lambda t: F.struct(t["start"].alias("start"), F.lit(len(disclosure.KINDS)).alias("rank"), F.lit("term").alias("kind"), t["end"].alias("end")))
     ranks = F.create_map(*(F.lit(x) for i, kind in enumerate(disclosure.KINDS) for x in (kind, i)))
     own = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), ranks[s["kind"]].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in disclosure.KINDS[:4]),
+        *map(counted, disclosure.KINDS[:4]),
         F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat(own, terms))).alias("spans"),
     )
