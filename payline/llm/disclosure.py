@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,8 +38,8 @@ LEAST_TEXTS = 3
 # Shares of an entity's information content from which a term is generalised, and removed.
 GENERALISE = 0.9
 REMOVE = 0.97
-# Word counts of the corpus are kept in a table of this size, by hash.
-TABLE_BITS = 20
+# Size of the bit map that tells which words of the corpus may be worth counting.
+FILTER_BITS = 22
 
 # Words are runs without ASCII punctuation, space or control characters; A-Z count as a-z.
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum() and chr(c) not in "_'")
@@ -100,31 +101,34 @@ def near_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, in
                 yield f"{kind}:{value}", text[a:b].encode().lower().decode(), a, b
 
 
-def slot(term: bytes) -> int:
-    return zlib.crc32(term) >> (32 - TABLE_BITS)
+def word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each of ``terms`` occurs among the words of the column ``text``: ``term`` and ``total``, computed once.
 
-
-def word_counts(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """How often each hashed word occurs in the column ``text`` of a whole table, and the number of words.
-
-    The table has a fixed size. Words that share a slot are counted
-    together, so a count is never too low and a term never seems more telling than it is.
+    One more row, with a null term, has the number of all words. A bit map of
+    fixed size, over hashes of the terms, spares most other words the way
+    through the shuffle; the counts are exact.
     """
+    bit = F.shiftrightunsigned(F.crc32(F.col("term").cast("binary")), 32 - FILTER_BITS)
+    groups = terms.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("at")).agg(F.collect_set(F.col("bit") % 64).alias("bits"))
+    wanted = np.zeros(1 << FILTER_BITS, bool)
+    for row in groups.toLocalIterator():
+        wanted[[row["at"] * 64 + b for b in row["bits"]]] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << TABLE_BITS, np.int64)
+        known = np.unpackbits(shared.value).view(bool)
+        words_seen = 0
         for batch in batches:
+            counts: Counter[bytes] = Counter()
             for text in batch.column("text").to_pylist():
                 words = text.encode().translate(_TO_WORDS).lower().split()
-                hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> np.uint32(32 - TABLE_BITS)
-                np.add.at(counts, hashes, 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["slot", "n"])
+                hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> np.uint32(32 - FILTER_BITS)
+                counts.update(words[i] for i in np.flatnonzero(known[hashes]))
+                words_seen += len(words)
+            yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in counts], pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.string()), pa.array([words_seen])], ["term", "n"])
 
-    found = texts.select("text").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << TABLE_BITS, np.int64)
-    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return counts, int(counts.sum())
+    return durable(texts.select("text").mapInArrow(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("total")))
 
 
 def row_key(key: str, text: str) -> Column:
@@ -164,16 +168,13 @@ def telling_terms(marks: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = near.groupBy("entity", "term", "content").agg(F.count("*").alias("n"))
     pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("n").alias("both")).where(F.col("texts") >= LEAST_TEXTS)
     sizes = near.groupBy("entity").agg(F.count("*").alias("size"))
-    counts, words = word_counts(texts)
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
-
-    @F.arrow_udf("long")
-    def occurrences(terms: pa.Array) -> pa.Array:
-        return pa.array([int(shared.value[slot(t.encode())]) for t in terms.to_pylist()], pa.int64())
+    pairs = durable(pairs)
+    totals = word_counts(texts, pairs.select("term").distinct())
+    words = totals.where(F.col("term").isNull()).agg(F.sum("total")).first()[0] or 0
 
     content = -F.log(F.col("size") / F.lit(max(words, 1)))
-    given = F.log(F.least(F.col("both") / F.greatest("total", "both"), F.lit(1.0)))
-    disclosed = pairs.withColumn("total", occurrences("term")).join(sizes, "entity").withColumn("share", F.when(content > 0, 1 + given / content).otherwise(0.0))
+    given = F.log(F.least(F.col("both") / F.col("total"), F.lit(1.0)))
+    disclosed = pairs.join(totals, "term").join(sizes, "entity").withColumn("share", F.when(content > 0, 1 + given / content).otherwise(0.0))
     disclosed = disclosed.where(F.col("share") >= GENERALISE).select("entity", "term", (F.col("share") >= REMOVE).alias("remove"))
     spans = near.join(disclosed, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("remove").alias("remove"))
     return spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "remove"))).alias("terms"))
