@@ -45,6 +45,11 @@ def day_after(d: Column | str) -> Column:
     return F.date_add(d, 1)
 
 
+def timestamp(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal; the machine's time zone has no say in it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def timestamp_suffix(now: dt.datetime) -> str:
     """Run time as ``yyyyMMddHHmmss``, used to name backups."""
     return now.strftime("%Y%m%d%H%M%S")

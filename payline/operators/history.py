@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payline.functions.dates import timestamp
 from payline.operators.common import small_side
 from payline.schemas import FORM_HISTORY_COLUMNS, FORM_KEY, FORM_VALUE_COLUMNS, RESTORED_COLUMNS
 
@@ -26,17 +27,17 @@ def _version(columns: list[str]) -> Column:
 
 
 def _before(cutoff: dt.datetime) -> Column:
-    return F.col("date_histo") < F.lit(cutoff)
+    return F.col("date_histo") < timestamp(cutoff)
 
 
 def _after(cutoff: dt.datetime) -> Column:
-    return F.coalesce(F.col("date_histo") > F.lit(cutoff), F.lit(False))
+    return F.coalesce(F.col("date_histo") > timestamp(cutoff), F.lit(False))
 
 
 def changed_keys(history: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Cells with versions recorded strictly after the cutoff, with their count and last date."""
     return (
-        history.where(F.col("date_histo") > F.lit(cutoff))
+        history.where(F.col("date_histo") > timestamp(cutoff))
         .groupBy(*FORM_KEY)
         .agg(F.count(F.lit(1)).alias("versions_after"), F.max("date_histo").alias("last_date_histo"))
     )
@@ -56,16 +57,15 @@ def version_as_of(history: DataFrame, as_of: dt.datetime, columns: list[str]) ->
 
 
 def restore_plan(history: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Changed cells with their restore version: one aggregate over the history.
+    """Changed cells with their restore version; only their history is aggregated.
 
     ``restore`` is NULL when the cell has no version recorded before the
     cutoff; versions exactly at the cutoff neither mark a change nor restore.
     """
-    per_key = history.groupBy(*FORM_KEY).agg(
-        F.max(_after(cutoff).cast("int")).alias("changed"),
-        F.max(F.when(_before(cutoff), _version(RESTORED_COLUMNS + ["id_histo"]))).alias("restore"),
-    )
-    return per_key.where(F.col("changed") == 1).select(*FORM_KEY, "restore")
+    changed = history.where(_after(cutoff)).select(*FORM_KEY).distinct()
+    earlier = history.where(_before(cutoff)).join(changed, FORM_KEY, "left_semi")
+    newest = earlier.groupBy(*FORM_KEY).agg(F.max(_version(RESTORED_COLUMNS + ["id_histo"])).alias("restore"))
+    return changed.join(newest, FORM_KEY, "left").select(*FORM_KEY, "restore")
 
 
 def restore_to_cutoff(values: DataFrame, history: DataFrame, cutoff: dt.datetime) -> DataFrame:

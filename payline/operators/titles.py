@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payline.functions.dates import open_end
+from payline.functions.dates import open_end, timestamp
 from payline.operators.common import assign_ids, next_id_base, small_side
 from payline.operators.timelines import title_end_dates
 from payline.schemas import TITLE_COLUMNS
@@ -38,7 +38,7 @@ def new_titles(
     candidates = people.join(plan_steps, "id_payee", "inner").join(vals.select("id_step", "input_value"), "id_step", "inner")
     taken = titles.where(F.col("effective_date") == F.lit(effective)).select("id_payee")
     fresh = candidates.join(taken, "id_payee", "left_anti")
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = timestamp(now)
     added = assign_ids(
         fresh.select(
             "id_payee",

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from payline.operators import overlaps, staging, timelines, upsert
 from payline.operators.common import dry_run_diff
-from payline.operators.common import small_side
-from payline.operators.ordering import MAX_GROUP_ROWS, may_hold_large_groups
 from payline.schemas import COMPENSATION_COLUMNS
 from payline.sinks.workspace import Workspace
 from payline.sources.tables import Tables
@@ -25,57 +23,13 @@ from payline.sources.tables import Tables
 LOAD_RUN = dt.datetime(2026, 5, 4, 10, 0, 0)
 
 
-def split_decisions(
-    compensation: DataFrame,
-    source: DataFrame,
-    payroll_types: DataFrame,
-    limit: int = MAX_GROUP_ROWS,
-    staged: DataFrame | None = None,
-) -> tuple[bool, bool]:
-    """Whether timelines, and whether payees, may exceed ``limit`` rows after the merge.
-
-    The merged table's largest group is bounded by the stored table's largest
-    plus the upload's largest. All four sizes come from one grouping-sets
-    aggregate over the inputs, so the check never runs the merge itself.
-    When the stored table and the staged lines (``staged``, else ``source``)
-    are small enough for one task, no count is made. Both answers only pick
-    a plan; the results are the same either way.
-    """
-    if not may_hold_large_groups(compensation, source if staged is None else staged):
-        return False, False
-    types = small_side(payroll_types.select(F.col("payroll_type_code").alias("payroll_type"), "technical_code"))
-    keys = ["personnel_number", "technical_code", "id_payee"]
-    stored = compensation.join(types, "payroll_type", "left").select(F.lit("stored").alias("side"), *keys)
-    added = (
-        source.withColumnRenamed("compensation_type", "payroll_type")
-        .join(types, "payroll_type", "left")
-        .select(F.lit("added").alias("side"), *keys)
-    )
-    sizes = (
-        stored.unionByName(added)
-        .groupingSets([["side", "personnel_number", "technical_code"], ["side", "id_payee"]], "side")
-        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("g"))
-        .groupBy("side", "g")
-        .agg(F.max("n").alias("n"))
-        .collect()
-    )
-    by = {(r["side"], r["g"]): r["n"] for r in sizes}
-    timeline_g = min(g for _, g in by) if by else 0
-    payee_g = max(g for _, g in by) if by else 0
-    timelines_split = by.get(("stored", timeline_g), 0) + by.get(("added", timeline_g), 0) > limit
-    payees_split = by.get(("stored", payee_g), 0) + by.get(("added", payee_g), 0) > limit
-    return timelines_split, payees_split
-
-
 def load_next_state(
     staged: DataFrame, payees: DataFrame, payroll_types: DataFrame, compensation: DataFrame, now: dt.datetime
 ) -> DataFrame:
     """The pay table after loading ``staged``: gate, resolve, upsert, close ends, resolve overlaps."""
     source = staging.resolve_staging(staged, payees, payroll_types)
     merged = upsert.upsert_compensation(compensation, source, now)
-    split_timelines, split_payees = split_decisions(compensation, source, payroll_types, staged=staged)
-    closed = timelines.close_end_dates(merged, payroll_types, split=split_timelines)
-    return overlaps.resolve_overlaps(closed, split=split_payees)
+    return overlaps.resolve_overlaps(timelines.close_end_dates(merged, payroll_types))
 
 
 def run_load(tables: Tables, ws: Workspace, now: dt.datetime, staged: DataFrame | None = None) -> DataFrame:

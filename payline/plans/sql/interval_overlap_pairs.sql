@@ -11,4 +11,4 @@ SELECT l.compensation_id AS low_id,
 FROM compensation l
 JOIN compensation h ON h.id_payee = l.id_payee AND h.payroll_type = '2020'
                    AND h.award_date <= l.end_date AND h.end_date >= l.award_date
-WHERE l.payroll_type = '1600'
+WHERE l.payroll_type = '1600' AND l.end_date >= l.award_date AND h.end_date >= h.award_date

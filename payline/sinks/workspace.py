@@ -4,8 +4,9 @@ Parquet tables cannot be updated in place, so a job writes a table's next
 state as a new version folder (``<root>/<table>/v<NNNNNN>``) and readers take
 the highest version. Backups are written under a stamped name and refuse to
 overwrite; archive slices are static partition overwrites; logs are appends.
-Nothing here deletes data except a version folder that the same call created
-and failed to finish.
+A version is first written under a unique name and only then takes the next
+number, so it appears whole or not at all and two writers can't meet. Nothing
+here deletes data except folders that the same call created.
 """
 
 from __future__ import annotations
@@ -81,15 +82,46 @@ class Workspace:
 
     def write_version(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version of ``table`` and return it read back."""
+        return self.release(table, self.prepare(table, df), df)
+
+    def prepare(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` to a folder of its own that readers of ``table`` don't see yet."""
+        pending = f"{self.path(table)}/_pending-{uuid.uuid4().hex}"
+        try:
+            df.write.parquet(pending)
+        except Exception:
+            self._remove_own(pending)
+            raise
+        return pending
+
+    def discard(self, pending: str) -> None:
+        """Remove a prepared folder that won't be released."""
+        self._remove_own(pending)
+
+    def release(self, table: str, pending: str, df: DataFrame) -> DataFrame:
+        """Make a prepared folder the next version of ``table`` and return it read back."""
         existing = self.versions(table)
         number = int(existing[-1][1:]) + 1 if existing else 1
+        while not self._claim(f"{self.path(table)}/_claim-v{number:06d}"):
+            number += 1
         target = f"{self.path(table)}/v{number:06d}"
+        fs, source = self._fs_path(pending)
+        if not fs.rename(source, self._fs_path(target)[1]):
+            raise OSError(f"{pending} could not become {target}")
+        return self.spark.read.schema(df.schema).parquet(target)
+
+    def _claim(self, path: str) -> bool:
+        """Create an empty file; False if it exists, so only one writer gets a number."""
+        fs, p = self._fs_path(path)
+        if fs.exists(p):
+            return False
         try:
-            df.write.mode("errorifexists").parquet(target)
+            fs.create(p, False).close()
         except Exception:
-            self._remove_own(target)
+            if fs.exists(p):
+                return False
             raise
-        return self.spark.read.schema(df.schema).parquet(target)
+        return True
 
     def write_at(self, table: str, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write ``df`` to ``<table>/<name>`` (used for per-batch versions) and read it back."""
@@ -106,9 +138,17 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(target)
 
     def replace_slice(self, table: str, df: DataFrame, column: str, value) -> None:
-        """Replace one partition of ``table`` (static overwrite: an empty slice clears it)."""
+        """Replace one partition of ``table`` (static overwrite: an empty slice clears it).
+
+        The rows are computed into a folder of their own first, so a failure
+        there leaves the old slice as it was.
+        """
         target = f"{self.path(table)}/{column}={value}"
-        df.drop(column).write.mode("overwrite").parquet(target)
+        pending = self.prepare(f"_slices/{table}", df.drop(column))
+        try:
+            self.spark.read.schema(df.drop(column).schema).parquet(pending).write.mode("overwrite").parquet(target)
+        finally:
+            self.discard(pending)
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))

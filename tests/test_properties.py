@@ -84,8 +84,7 @@ FAST = settings(max_examples=25, deadline=None, suppress_health_check=[HealthChe
 @given(tables())
 def test_precedence_matches_direct_rule(spark, rows):
     table = compensation(spark, rows).repartition(3)
-    assert key(spark_rows(overlaps.resolve_overlaps(table, split=False))) == key(brute_overlaps(rows))
-    assert key(spark_rows(overlaps.resolve_overlaps(table, split=True))) == key(brute_overlaps(rows))
+    assert key(spark_rows(overlaps.resolve_overlaps(table))) == key(brute_overlaps(rows))
 
 
 @FAST
@@ -102,63 +101,35 @@ def test_end_dates_match_direct_rule_and_are_idempotent(spark, rows):
 
 
 @FAST
-@given(tables(), st.integers(min_value=1, max_value=5))
-def test_split_timelines_match_single_task_windows(spark, rows, chunks):
+@given(tables())
+def test_neighbours_match_one_window_per_group(spark, rows):
+    from pyspark.sql import Window
+
     from payline.operators.ordering import neighbours
 
     df = compensation(spark, rows)
-    outputs = {"next_award": ("award_date", "next"), "prev_end": ("end_date", "prev")}
     keys, order = ["personnel_number", "payroll_type"], ["award_date", "modification_date", "compensation_id"]
-    plain = neighbours(df, keys, order, outputs, split=False)
-    split = neighbours(df, keys, order, outputs, split=True, chunks=chunks)
-    cols = ["compensation_id", "next_award", "prev_end"]
-    assert sorted(map(tuple, plain.select(cols).collect())) == sorted(map(tuple, split.select(cols).collect()))
-
-
-def test_split_path_on_real_tables(spark):
-    import os
-
-    from payline.sources.tables import Tables
-
-    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
-    plain = timelines.close_end_dates(t.compensation, t.payroll_types, split=False)
-    split = timelines.close_end_dates(t.compensation, t.payroll_types, split=True)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-    plain = overlaps.resolve_overlaps(t.compensation, split=False)
-    split = overlaps.resolve_overlaps(t.compensation, split=True)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-    a = timelines.timeline_integrity(t.compensation, t.payroll_types, split=False)
-    b = timelines.timeline_integrity(t.compensation, t.payroll_types, split=True)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_hot_timeline_is_spread_over_chunks(spark):
-    from payline.operators import ordering
-
-    # One employee holds most rows, as a placeholder number might.
-    rows = [comp_row(i, 1, "2070", BASE + dt.timedelta(days=i % 90), None) for i in range(1, 3001)]
-    rows += [comp_row(5000 + i, 2 + i % 7, "2070", BASE + dt.timedelta(days=i), None) for i in range(200)]
-    df = compensation(spark, rows)
-    keys, order = ["personnel_number"], ["award_date", "modification_date", "compensation_id"]
-    safe, skeys = ordering._safe_keys(df, keys)
-    chunked = safe.withColumn("c", ordering.chunk_of(safe, [*skeys, *order], 6))
-    spread = chunked.where(F.col("personnel_number") == "000000001").select("c").distinct().count()
-    assert spread >= 4
-    outputs = {"next_award": ("award_date", "next")}
-    plain = ordering.neighbours(df, keys, order, outputs, split=False).select("compensation_id", "next_award")
-    split = ordering.neighbours(df, keys, order, outputs, split=True, chunks=6).select("compensation_id", "next_award")
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-
-
-def test_title_split_path_on_real_tables(spark):
-    import os
-
-    from payline.sources.tables import Tables
-
-    titles = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).job_titles
-    plain = timelines.title_end_dates(titles, split=False)
-    split = timelines.title_end_dates(titles, split=True)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    plain = df.select("compensation_id", F.lead("award_date").over(window), F.lag("end_date").over(window))
+    found = neighbours(df, keys, order, {"next_award": ("award_date", "next"), "prev_end": ("end_date", "prev")})
+    found = found.select("compensation_id", "next_award", "prev_end")
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, found.collect()), key=str)
+
+
+def test_one_payee_with_most_rows(spark):
+    import time
+
+    rows = spark.range(200_000).selectExpr(
+        "id as compensation_id", "1L as id_payee", "if(id % 2 = 0, '1600', '2020') as payroll_type",
+        "date_add(date'2019-04-01', cast(id % 3000 as int)) as award_date", "date_add(date'2019-04-01', cast(id % 3000 as int)) as end_date",
+    )
+    table = compensation(spark, [comp_row(1, 1, "1600", BASE, None)])
+    rest = [f"cast(null as {t}) as {c}" for c, t in table.dtypes if c not in rows.columns]
+    rows = rows.selectExpr("*", *rest).select(*table.columns)
+    started = time.monotonic()
+    resolved = overlaps.resolve_overlaps(timelines.close_end_dates(rows, payroll_types(spark)))
+    assert 0 < resolved.count() <= 200_000
+    assert time.monotonic() - started < 60
 
 
 CUTOFF = dt.datetime(2026, 4, 1)
