@@ -67,6 +67,8 @@ def link_fingerprints(df: DataFrame, fingerprint: str = "fingerprint") -> DataFr
     the least one loses no connection.
     """
     distinct = df.select(F.col(fingerprint).alias("fingerprint")).distinct()
+    # Each row grows to 65 below, so the rows are spread over all partitions first.
+    distinct = distinct.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     width = BITS // SEGMENTS
     flips = [(segment * width + bit) for segment in range(SEGMENTS) for bit in range(width)]
     masks = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in flips))
