@@ -105,8 +105,8 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("id"))
     known = known.agg(F.min(label).alias("y"), F.max(label).alias("other")).where("y = other")
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(max_rows).select("id", "y")
-    rows = documents.join(F.broadcast(chosen), documents[key] == F.col("id")).select("y", F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = durable(rows.repartition(F.xxhash64("text")))
+    rows = documents.join(F.broadcast(chosen), documents[key] == F.col("id")).select("id", "y", F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = durable(rows.repartition("id"))
     clean, toxic = (rows.where(F.col("y") == y).count() for y in (0, 1))
     slot = np.full(1 << TABLE_BITS, -1, np.int32)
     if not clean or not toxic:
