@@ -10,6 +10,8 @@ from pyspark.sql.window import Window
 from payline.llm.durable import durable
 
 MEASURES = ["size", "tokens", "rows"]
+# What a measure counts for in the packing: bytes decide, the others guide between shards that are equally full.
+WEIGHTS = np.array([100.0, 1.0, 1.0])
 # Bundles for the documents of each power-of-two size class.
 BUNDLES = 256
 # A group of equal texts above this share of a shard, in any measure, is split.
@@ -21,14 +23,14 @@ NUMBERED_ROWS = 100_000
 def place(vectors: np.ndarray, shards: int) -> np.ndarray:
     """Vector bin packing: the shard of each item.
 
-    ``vectors`` has each item's measures as shares of one shard. Items go,
-    largest first, where their dot product with the shard's residual capacity
-    is highest.
+    ``vectors`` has each item's measures as shares of one shard, the leading
+    one first. Items go, largest first, where their weighted dot product with
+    the shard's residual capacity is highest.
     """
     residual = np.ones((shards, vectors.shape[1]))
     out = np.zeros(len(vectors), np.int64)
-    for i in np.argsort(-vectors.max(axis=1, initial=0), kind="stable"):
-        k = int(np.argmax(residual @ vectors[i]))
+    for i in np.argsort(-vectors[:, 0], kind="stable"):
+        k = int(np.argmax(residual @ (WEIGHTS * vectors[i])))
         residual[k] -= vectors[i]
         out[i] = k
     return out
