@@ -66,6 +66,18 @@ def _encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def add_length(df: DataFrame, tokenizer: str, text: str = "text", out: str = "tokens") -> DataFrame:
+    """Add the number of ids of every whole ``text`` as the long column ``out``, replacing one of that name; null counts as empty."""
+
+    @F.arrow_udf("long")
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(tokenizer)
+        for batch in batches:
+            yield pa.array([len(encoder.encode(t)) for t in batch.to_pylist()], pa.int64())
+
+    return df.withColumn(out, measured(F.coalesce(F.col(text), F.lit(""))))
+
+
 def fill(pieces: list[Piece], capacities: list[int], quadratic: float) -> tuple[list[tuple[int, int, Piece]], list[Piece]]:
     """Assign pieces to sequences; returns (sequence, offset, piece) and what is left.
 

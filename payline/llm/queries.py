@@ -42,8 +42,8 @@ def token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, base: str) -> DataFrame:
     """Shard and place in it of every document, with near equal bytes in all shards."""
-    counted = count_tokens(documents(spark, base), tokenizer_file("byte_bpe_50k.json"))
-    placed = sharding.assign_shards(sharding.sized(counted, "n_tokens", DOCUMENT_OVERHEAD), SHARDS)
+    counted = packing.add_length(documents(spark, base), tokenizer_file("byte_bpe_50k.json"))
+    placed = sharding.assign_shards(sharding.sized(counted, "tokens", DOCUMENT_OVERHEAD), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "tokens")
 
 
