@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from payline.llm.pieces import PieceMemo, one_word
 
-MEMO_JOINS = 500_000
+# Encodings of short strings, and of pairs of tokens, that a worker keeps.
+MEMO_JOINS = 150_000
 # Bytes of the longest pieces and halves whose encoding is kept.
 LONGEST_KEPT = 10
 # Tokens that a decoding leaf concatenates at once.

@@ -139,7 +139,7 @@ def train(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
 
     learn = rows.select("y", selected("text").alias("features")).toArrow()
     flat = learn.column("features").combine_chunks()
-    features = [np.asarray(f, np.int64) for f in flat.to_pylist()]
+    features = np.split(flat.flatten().to_numpy(), np.cumsum(flat.value_lengths().to_numpy())[:-1])
     model.weights, model.bias = fit(features, learn.column("y").to_numpy().astype(float), best["ratio"].to_numpy())
     return model
 
