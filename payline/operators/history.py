@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from payline.functions.dates import timestamp
 from payline.operators.common import small_side
+from payline.operators.ordering import neighbours
 from payline.schemas import FORM_HISTORY_COLUMNS, FORM_KEY, FORM_VALUE_COLUMNS, RESTORED_COLUMNS
 
 
@@ -158,3 +159,24 @@ def edit_activity(history: DataFrame, fields: DataFrame) -> DataFrame:
     )
     names = small_side(fields.select("id_field", "code_field"))
     return per_day.join(names, "id_field", "left").select("id_field", "code_field", "day", "versions", "cells", "editors")
+
+
+def change_trail(history: DataFrame) -> DataFrame:
+    """Versions that changed a cell's text, with the text before and after.
+
+    Versions follow each other by input date, then history id. A cell's first
+    version counts as a change; NULL equals NULL.
+    """
+    rows = history.select("id_histo", *FORM_KEY, "input_value", "input_date", "user_histo", "date_histo")
+    before = {"old_value": ("input_value", "prev"), "before": ("id_histo", "prev")}
+    rows = neighbours(rows.withColumn("day", F.to_date("input_date")), FORM_KEY, ["day", "input_date", "id_histo"], before)
+    change = (
+        F.when(F.col("before").isNull(), "first")
+        .when(F.col("old_value").isNull(), "set")
+        .when(F.col("input_value").isNull(), "cleared")
+        .otherwise("changed")
+    )
+    changed = rows.where(F.col("before").isNull() | ~F.col("old_value").eqNullSafe(F.col("input_value")))
+    return changed.select(
+        "id_histo", *FORM_KEY, change.alias("change"), "old_value", F.col("input_value").alias("new_value"), "user_histo", "date_histo"
+    )

@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payline.operators import summaries, timelines
+from payline.operators import letter_checks, summaries, timelines
 from payline.sources.tables import Tables
 
 # Day of the standard as-of read.
 AS_OF_DAY = dt.date(2025, 12, 31)
+# Plan whose letters are totalled and checked.
+LETTER_PLAN = 31
 
 
 def compensation_as_of(spark: SparkSession, base: str) -> DataFrame:
@@ -48,3 +50,16 @@ def paid_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_compensation_keys(spark: SparkSession, base: str) -> DataFrame:
     """Merge keys held by several compensation rows."""
     return summaries.duplicate_keys(Tables(spark, base).compensation)
+
+
+def bonus_budget_by_unit(spark: SparkSession, base: str) -> DataFrame:
+    """The standard plan's bonuses in Swiss francs by organisation unit, with subtotals."""
+    letters = letter_checks.plan_letters(Tables(spark, base).review_dataset, LETTER_PLAN, letter_checks.BUDGET_COLUMNS)
+    return letter_checks.bonus_budget(letters)
+
+
+def letter_pay_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Amounts that the standard plan's letters promise and the pay table does not hold."""
+    t = Tables(spark, base)
+    letters = letter_checks.plan_letters(t.review_dataset, LETTER_PLAN, letter_checks.PROMISE_COLUMNS)
+    return letter_checks.pay_mismatches(letters, t.compensation)

@@ -87,3 +87,8 @@ def form_edit_activity(spark: SparkSession, base: str) -> DataFrame:
     """History volume per form field and recording day."""
     t = Tables(spark, base)
     return history.edit_activity(t.form_history, t.form_fields)
+
+
+def form_change_trail(spark: SparkSession, base: str) -> DataFrame:
+    """Who changed which form value, when, and from what to what, over the whole history."""
+    return history.change_trail(Tables(spark, base).form_history)
