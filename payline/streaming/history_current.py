@@ -1,12 +1,12 @@
 """Current version of every form cell, maintained from change history read as a stream.
 
-The stream keeps, per cell, the version with the greatest (input_date,
-id_histo) in Spark's state store. No watermark is set: a late version is
-still compared with the kept one, so it never replaces a newer version and
-is never dropped. Each micro-batch writes the cells it changed to its own
-folder of the output (overwritten if the batch is replayed), and the current
-table is the newest version per cell over those folders. Progress lives in
-the checkpoint, so a restart resumes where the last committed batch ended.
+Each micro-batch writes, per cell, its version with the greatest (input_date,
+id_histo) to its own folder of the output (overwritten if the batch is
+replayed), and the current table is the newest version per cell over those
+folders. So a late version never replaces a newer one, none is dropped, and
+the stream keeps no state in memory. Every few batches the folders are folded
+into a snapshot. Progress lives in the checkpoint, so a restart resumes where
+the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ def _version():
     return F.struct("input_date", "id_histo", *rest)
 
 
-def _flatten(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"v.{c}").alias(c) if c not in FORM_KEY else F.col(c) for c in FORM_HISTORY_COLUMNS])
+def _newest(df: DataFrame) -> DataFrame:
+    """The newest version of every cell."""
+    newest = df.groupBy(*FORM_KEY).agg(F.max(_version()).alias("v"))
+    return newest.select(*[F.col(f"v.{c}").alias(c) if c not in FORM_KEY else F.col(c) for c in FORM_HISTORY_COLUMNS])
 
 
 def start(
@@ -36,17 +38,22 @@ def start(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it stops once the landed files are read."""
+    """Start the stream; with ``available_now`` it stops once the landed files are read.
+
+    Every ``compact_every`` batches it writes a snapshot of the current state.
+    """
     reader = spark.readStream.schema(FORM_HISTORY_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    latest = reader.parquet(source_dir).groupBy(*FORM_KEY).agg(F.max(_version()).alias("v"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _flatten(batch).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id:09d}")
+        _newest(batch).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id:09d}")
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, output_dir)
 
-    writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
+    writer = reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -77,7 +84,7 @@ def current(spark: SparkSession, output_dir: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], FORM_HISTORY_SCHEMA)
     updates = spark.read.schema(FORM_HISTORY_SCHEMA).parquet(*paths)
-    return _flatten(updates.groupBy(*FORM_KEY).agg(F.max(_version()).alias("v")))
+    return _newest(updates)
 
 
 def compact(spark: SparkSession, output_dir: str) -> int | None:
@@ -90,5 +97,7 @@ def compact(spark: SparkSession, output_dir: str) -> int | None:
     if not batches:
         return None
     last = batches[-1][0]
+    if any(number >= last for number, _ in _folders(spark, output_dir, "snapshot")):
+        return last
     current(spark, output_dir).write.mode("overwrite").parquet(f"{output_dir}/snapshot={last:09d}")
     return last

@@ -119,7 +119,8 @@ def test_history_stream_restart_gives_the_same_state(spark):
     for f in files[3:]:
         os.rename(os.path.join(landing, f), os.path.join(staged, f))
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    history_current.start(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    history_current.start(spark, landing, out, ckpt, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert os.path.exists(os.path.join(out, "snapshot=000000001", "_SUCCESS"))
     for f in files[3:]:
         os.rename(os.path.join(staged, f), os.path.join(landing, f))
     history_current.start(spark, landing, out, ckpt, max_files_per_trigger=2).awaitTermination()
