@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payline.functions.dates import timestamp
 from payline.operators.common import assign_ids, next_id_base, small_side
-from payline.operators.letter_checks import latest_pay
+from payline.operators.letter_review import latest_pay
 
 # Mapping column naming a field and the pay column that fills it; the first wins where several reach one cell.
 DEFAULT_SOURCES = [

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payline.operators import letter_checks, summaries, timelines
+from payline.operators import letter_review, summaries, timelines
 from payline.sources.tables import Tables
 
 # Day of the standard as-of read.
@@ -54,12 +54,12 @@ def duplicate_compensation_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def bonus_budget_by_unit(spark: SparkSession, base: str) -> DataFrame:
     """The standard plan's bonuses in Swiss francs by organisation unit, with subtotals."""
-    letters = letter_checks.plan_letters(Tables(spark, base).review_dataset, LETTER_PLAN, letter_checks.BUDGET_COLUMNS)
-    return letter_checks.bonus_budget(letters)
+    letters = letter_review.plan_letters(Tables(spark, base).review_dataset, LETTER_PLAN, letter_review.BUDGET_COLUMNS)
+    return letter_review.bonus_budget(letters)
 
 
 def letter_pay_mismatches(spark: SparkSession, base: str) -> DataFrame:
     """Amounts that the standard plan's letters promise and the pay table does not hold."""
     t = Tables(spark, base)
-    letters = letter_checks.plan_letters(t.review_dataset, LETTER_PLAN, letter_checks.PROMISE_COLUMNS)
-    return letter_checks.pay_mismatches(letters, t.compensation)
+    letters = letter_review.plan_letters(t.review_dataset, LETTER_PLAN, letter_review.PROMISE_COLUMNS)
+    return letter_review.pay_mismatches(letters, t.compensation)
