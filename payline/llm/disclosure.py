@@ -1,9 +1,9 @@
 """Find and remove personal data: fixed patterns, and terms that the corpus shows to reveal them.
 
-An entity (one address or number) is protected. A term that mostly stands
+An entity (one address or number) is protected. A term that is mostly found
 near one entity gives it away even where the entity itself is blanked: its
 pointwise mutual information with the entity comes close to the entity's
-whole information content.
+whole information content. This holds for an entity that occurs once, too.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ _DIGIT = re.compile("[0-9]")
 # Words near an entity: up to so many on each side, within so many characters.
 NEAR_WORDS = 5
 NEAR_CHARS = 100
-# Different texts in which a term must stand near an entity to count as evidence.
-LEAST_TEXTS = 3
+# Texts added to those that hold a term, for those that the corpus doesn't show. In a corpus
+# of a few sentences, where every word is rare, this keeps ordinary words from being evidence.
+UNSEEN = 0.5
 # Shares of an entity's information content from which a term is generalised, and removed.
 GENERALISE = 0.9
 REMOVE = 0.97
@@ -102,9 +103,9 @@ def near_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, in
 
 
 def word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """How often each of ``terms`` occurs among the words of the column ``text``: ``term`` and ``total``, computed once.
+    """In how many rows of the column ``text`` each of ``terms`` occurs: ``term`` and ``total``, computed once.
 
-    One more row, with a null term, has the number of all words. A bit map of
+    One more row, with a null term, has the sum over all words. A bit map of
     fixed size, over hashes of the terms, spares most other words the way
     through the shuffle; the counts are exact.
     """
@@ -121,7 +122,7 @@ def word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
         for batch in batches:
             counts: Counter[bytes] = Counter()
             for text in batch.column("text").to_pylist():
-                words = text.encode().translate(_TO_WORDS).lower().split()
+                words = list(set(text.encode().translate(_TO_WORDS).lower().split()))
                 hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> np.uint32(32 - FILTER_BITS)
                 counts.update(words[i] for i in np.flatnonzero(known[hashes]))
                 words_seen += len(words)
@@ -153,30 +154,33 @@ def marked(df: DataFrame, key: str, text: str) -> DataFrame:
             ]
             yield pa.StructArray.from_arrays(columns, ["spans", "near"])
 
-    rows = df.select(F.col(key).alias(key), row_key(key, text).alias("row"), F.xxhash64(F.col(text)).alias("content"), found(F.coalesce(F.col(text), F.lit(""))).alias("found"))
-    return durable(rows.select(key, "row", "content", "found.spans", "found.near"))
+    rows = df.select(F.col(key).alias(key), row_key(key, text).alias("row"), found(F.coalesce(F.col(text), F.lit(""))).alias("found"))
+    return durable(rows.select(key, "row", "found.spans", "found.near"))
 
 
 def telling_terms(marks: DataFrame, texts: DataFrame) -> DataFrame:
     """Spans of terms that disclose an entity near them: ``row`` and ``terms``, for rows that have any.
 
-    With p(e) the share of the corpus's words that stand near entity e, and
-    p(e|t) that of term t's occurrences, the disclosed share of e's information
-    content is log(p(e|t) / p(e)) / -log p(e): 1 for a term found nowhere else.
+    Each word counts once a text. With p(e) the share of these words that stand
+    near entity e, and p(e|t) the share of the texts with term t that have it
+    near e, the disclosed share of e's information content is
+    log(p(e|t) / p(e)) / -log p(e): 1 for a term found nowhere else. So a term
+    reaches a given share if the texts with it are at most p(e) ** (share - 1)
+    times those that have it near e.
     """
-    near = marks.select("row", "content", F.explode("near").alias("n")).select("row", "content", "n.*")
-    pairs = near.groupBy("entity", "term", "content").agg(F.count("*").alias("n"))
-    pairs = pairs.groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("n").alias("both")).where(F.col("texts") >= LEAST_TEXTS)
-    sizes = near.groupBy("entity").agg(F.count("*").alias("size"))
-    pairs = durable(pairs)
-    totals = word_counts(texts, pairs.select("term").distinct())
-    words = totals.where(F.col("term").isNull()).agg(F.sum("total")).first()[0] or 0
-
-    content = -F.log(F.col("size") / F.lit(max(words, 1)))
-    given = F.log(F.least(F.col("both") / F.col("total"), F.lit(1.0)))
-    disclosed = pairs.join(totals, "term").join(sizes, "entity").withColumn("share", F.when(content > 0, 1 + given / content).otherwise(0.0))
-    disclosed = disclosed.where(F.col("share") >= GENERALISE).select("entity", "term", (F.col("share") >= REMOVE).alias("remove"))
-    spans = near.join(disclosed, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("remove").alias("remove"))
+    near = marks.select("row", F.explode("near").alias("n")).select("row", "n.*")
+    once = marks.select(F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(n["entity"].alias("entity"), n["term"].alias("term"))))).alias("n"))
+    pairs = durable(once.groupBy("n.entity", "n.term").agg(F.count("*").alias("both")))
+    sizes = pairs.groupBy("entity").agg(F.sum("both").alias("size"))
+    most = [F.max(F.col("both") * F.pow("size", F.lit(share - 1))).alias(name) for name, share in (("generalise", GENERALISE), ("remove", REMOVE))]
+    limits = durable(pairs.join(sizes, "entity").groupBy("term").agg(*most))
+    totals = word_counts(texts, limits.select("term"))
+    words = float(totals.where(F.col("term").isNull()).agg(F.sum("total")).first()[0] or 0)
+
+    texts_with = F.col("total") + UNSEEN
+    disclosed = limits.join(totals, "term").where(texts_with <= F.col("generalise") * words ** (1 - GENERALISE))
+    disclosed = disclosed.select("term", (texts_with <= F.col("remove") * words ** (1 - REMOVE)).alias("remove"))
+    spans = near.join(disclosed, "term").groupBy("row", "start", "end").agg(F.max("remove").alias("remove"))
     return spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "remove"))).alias("terms"))
 
 

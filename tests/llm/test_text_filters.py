@@ -87,6 +87,26 @@ def test_telling_terms_are_found_and_blanked(spark):
     assert disclosure.find_personal_data(frame.limit(0)).count() == 0
 
 
+def documents_with_names(spark, names):
+    """Made-up documents of ordinary words, with ``names`` (text by key) among them."""
+    rng = random.Random(4)
+    plain = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra", "so", "ti") for b in ("dan", "fer", "gol", "hin", "jus", "kel", "lom", "mar")]
+    rows = [(i, " ".join(rng.choices(plain, k=60))) for i in range(300)]
+    rows = [(i, f"{text} {names[i]} {text}" if i in names else text) for i, text in rows]
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
+def test_a_term_near_an_entity_that_occurs_once_is_telling(spark):
+    # Made-up person and address.
+    frame = documents_with_names(spark, {7: "Zmeskall z@mail.example"})
+    texts = dict(frame.collect())
+    found = {r.doc_id: [texts[r.doc_id][t.start : t.end] for t in r.terms] for r in disclosure.find_personal_data(frame).collect()}
+    assert found == {i: ["Zmeskall"] if i == 7 else [] for i in texts}
+    # In a single sentence nothing tells rare words from common ones.
+    alone = frame.where("doc_id < 0").union(spark.createDataFrame([(1, "please write to z@mail.example before noon")], "doc_id long, text string"))
+    assert disclosure.find_personal_data(alone).first().terms == []
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><body><nav><ul><li><a href="/a">Home</a></ul></nav>
 <div class="cookie-notice">We use cookies on this site. Please accept all of them now.</div>
 <article><h1>A &amp; B</h1><p>First <b>bold</b>er  part<br>goes on.<p>Next.<script>var t="</p>";</script></article>
