@@ -39,13 +39,13 @@ UNSEEN = 0.5
 # Shares of an entity's information content from which a term is generalised, and removed.
 GENERALISE = 0.9
 REMOVE = 0.97
-# Size of the bit map that tells which words of the corpus may be worth counting.
-FILTER_BITS = 22
+# Size of the bit maps that tell which words of the corpus may be among given terms.
+FILTER_BITS = 26
 
-# Words are runs without ASCII punctuation, space or control characters; A-Z count as a-z.
-_SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum() and chr(c) not in "_'")
+# Words are runs without apostrophes, ASCII punctuation, space or control characters; A-Z count as a-z.
+_SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum() and chr(c) != "_")
 _TO_WORDS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
-_WORD = re.compile(f"[^{re.escape(_SEPARATORS.decode())}]+")
+_WORD = re.compile(f"[^{re.escape(_SEPARATORS.decode())}’]+")
 
 Span = tuple[str, int, int]
 
@@ -90,8 +90,8 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def near_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, int]]:
-    """(entity, term, start, end) for the words next to each span that aren't part of a span."""
+def near_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str]]:
+    """(entity, term) for the words next to each span that aren't part of a span."""
     for kind, start, end in spans:
         value = text[start:end].lower() if kind == "email" else "".join(filter(str.isdigit, text[start:end])) if kind != "ip" else text[start:end]
         low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
@@ -99,32 +99,45 @@ def near_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, in
         after = [m.span() for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text)][:NEAR_WORDS]
         for a, b in before + after:
             if b - a > 1 and not text[a:b].isdigit() and all(b <= s or a >= e for _, s, e in spans if s < high and e > low):
-                yield f"{kind}:{value}", text[a:b].encode().lower().decode(), a, b
+                yield f"{kind}:{value}", text[a:b].encode().lower().decode()
+
+
+class TermFilter:
+    """A bit map of fixed size over the hashes of terms: it knows all of them, and few other words."""
+
+    def __init__(self, terms: DataFrame):
+        bit = F.shiftrightunsigned(F.crc32(F.col("term").cast("binary")), 32 - FILTER_BITS)
+        groups = terms.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 8).alias("at")).agg(F.collect_set(F.col("bit") % 8).alias("bits"))
+        wanted = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+        for row in groups.toLocalIterator():
+            wanted[row["at"]] = sum(1 << b for b in row["bits"])
+        self.shared = terms.sparkSession.sparkContext.broadcast(wanted)
+
+    def known(self, words: list[bytes]) -> list[bytes]:
+        hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> np.uint32(32 - FILTER_BITS)
+        bits = self.shared.value[hashes >> np.uint32(3)] >> (hashes & np.uint32(7)).astype(np.uint8) & np.uint8(1)
+        return [words[i] for i in np.flatnonzero(bits)]
+
+
+def distinct_words(text: str) -> list[bytes]:
+    return list(set(text.replace("’", " ").encode().translate(_TO_WORDS).lower().split()))
 
 
 def word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many rows of the column ``text`` each of ``terms`` occurs: ``term`` and ``total``, computed once.
 
-    One more row, with a null term, has the sum over all words. A bit map of
-    fixed size, over hashes of the terms, spares most other words the way
-    through the shuffle; the counts are exact.
+    One more row, with a null term, has the sum over all words. A filter
+    spares most other words the way through the shuffle; the counts are exact.
     """
-    bit = F.shiftrightunsigned(F.crc32(F.col("term").cast("binary")), 32 - FILTER_BITS)
-    groups = terms.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("at")).agg(F.collect_set(F.col("bit") % 64).alias("bits"))
-    wanted = np.zeros(1 << FILTER_BITS, bool)
-    for row in groups.toLocalIterator():
-        wanted[[row["at"] * 64 + b for b in row["bits"]]] = True
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    wanted = TermFilter(terms)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(shared.value).view(bool)
         words_seen = 0
         for batch in batches:
             counts: Counter[bytes] = Counter()
             for text in batch.column("text").to_pylist():
-                words = list(set(text.encode().translate(_TO_WORDS).lower().split()))
-                hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> np.uint32(32 - FILTER_BITS)
-                counts.update(words[i] for i in np.flatnonzero(known[hashes]))
+                words = distinct_words(text)
+                counts.update(wanted.known(words))
                 words_seen += len(words)
             yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in counts], pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
         yield pa.RecordBatch.from_arrays([pa.array([None], pa.string()), pa.array([words_seen])], ["term", "n"])
@@ -132,6 +145,30 @@ def word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return durable(texts.select("text").mapInArrow(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("total")))
 
 
+def occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where ``terms`` stand in the column ``text``, outside pattern spans: ``row``, ``term``, ``start`` and ``end``.
+
+    A few other words that the filter takes for terms are among them.
+    """
+    wanted = TermFilter(terms)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: list[tuple[int, str, int, int]] = []
+            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                known = set(wanted.known(distinct_words(text)))
+                if known:
+                    covered = [(start, end) for _, start, end in pattern_spans(text)]
+                    for m in _WORD.finditer(text):
+                        word = m[0].encode().lower()
+                        if word in known and all(m.end() <= start or m.start() >= end for start, end in covered):
+                            out.append((row, word.decode(), *m.span()))
+            columns = zip(*out, strict=True) if out else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.string(), pa.int32(), pa.int32()), strict=True)], ["row", "term", "start", "end"])
+
+    return texts.select("row", "text").mapInArrow(placed, "row long, term string, start int, end int")
+
+
 def row_key(key: str, text: str) -> Column:
     """Tells rows apart by key and text; repeated rows share it, and so their spans."""
     return F.xxhash64(F.col(key), F.coalesce(F.col(text), F.lit("")))
@@ -140,17 +177,17 @@ def row_key(key: str, text: str) -> Column:
 def marked(df: DataFrame, key: str, text: str) -> DataFrame:
     """``key``, ``row``, the pattern spans and the terms near them, one row per document."""
 
-    @F.arrow_udf("struct<spans: array<struct<kind: string, start: int, end: int>>, near: array<struct<entity: string, term: string, start: int, end: int>>>")
+    @F.arrow_udf("struct<spans: array<struct<kind: string, start: int, end: int>>, near: array<struct<entity: string, term: string>>>")
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-        terms = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+        terms = pa.struct([("entity", pa.string()), ("term", pa.string())])
         for batch in batches:
             texts = batch.to_pylist()
             spans = [pattern_spans(t) for t in texts]
-            near = [list(near_terms(t, s)) for t, s in zip(texts, spans, strict=True)]
+            near = [sorted(set(near_terms(t, s))) for t, s in zip(texts, spans, strict=True)]
             columns = [
                 pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in row] for row in spans], pa.list_(kinds)),
-                pa.array([[dict(zip(("entity", "term", "start", "end"), s, strict=True)) for s in row] for row in near], pa.list_(terms)),
+                pa.array([[dict(zip(("entity", "term"), s, strict=True)) for s in row] for row in near], pa.list_(terms)),
             ]
             yield pa.StructArray.from_arrays(columns, ["spans", "near"])
 
@@ -159,7 +196,7 @@ def marked(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def telling_terms(marks: DataFrame, texts: DataFrame) -> DataFrame:
-    """Spans of terms that disclose an entity near them: ``row`` and ``terms``, for rows that have any.
+    """All spans, in any text, of terms that disclose an entity: ``row`` and ``terms``, for rows that have any.
 
     Each word counts once a text. With p(e) the share of these words that stand
     near entity e, and p(e|t) the share of the texts with term t that have it
@@ -168,9 +205,8 @@ def telling_terms(marks: DataFrame, texts: DataFrame) -> DataFrame:
     reaches a given share if the texts with it are at most p(e) ** (share - 1)
     times those that have it near e.
     """
-    near = marks.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    once = marks.select(F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(n["entity"].alias("entity"), n["term"].alias("term"))))).alias("n"))
-    pairs = durable(once.groupBy("n.entity", "n.term").agg(F.count("*").alias("both")))
+    near = marks.select(F.explode("near").alias("n"))
+    pairs = durable(near.groupBy("n.entity", "n.term").agg(F.count("*").alias("both")))
     sizes = pairs.groupBy("entity").agg(F.sum("both").alias("size"))
     most = [F.max(F.col("both") * F.pow("size", F.lit(share - 1))).alias(name) for name, share in (("generalise", GENERALISE), ("remove", REMOVE))]
     limits = durable(pairs.join(sizes, "entity").groupBy("term").agg(*most))
@@ -179,9 +215,13 @@ def telling_terms(marks: DataFrame, texts: DataFrame) -> DataFrame:
 
     texts_with = F.col("total") + UNSEEN
     disclosed = limits.join(totals, "term").where(texts_with <= F.col("generalise") * words ** (1 - GENERALISE))
-    disclosed = disclosed.select("term", (texts_with <= F.col("remove") * words ** (1 - REMOVE)).alias("remove"))
-    spans = near.join(disclosed, "term").groupBy("row", "start", "end").agg(F.max("remove").alias("remove"))
-    return spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "remove"))).alias("terms"))
+    disclosed = durable(disclosed.select("term", (texts_with <= F.col("remove") * words ** (1 - REMOVE)).alias("remove")))
+    spans = occurrences(texts, disclosed).join(disclosed, "term")
+    return spans.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end", "remove"))).alias("terms"))
+
+
+def texts_by_row(df: DataFrame, key: str, text: str) -> DataFrame:
+    return df.select(row_key(key, text).alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
 
 def find_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,7 +232,7 @@ def find_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text") -
     left out.
     """
     marks = marked(df, key, text)
-    telling = telling_terms(marks, df.select(F.coalesce(F.col(text), F.lit("")).alias("text")))
+    telling = telling_terms(marks, texts_by_row(df, key, text))
     return marks.join(telling, "row", "left").select(key, "spans", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,remove:boolean>>")).alias("terms"))
 
 
@@ -210,7 +250,7 @@ def blank(text: str, terms: list[dict]) -> str:
 
 def sanitise(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace personal data in ``text``; all rows and the other columns stay as they are, null texts too."""
-    telling = telling_terms(marked(df, key, text), df.select(F.coalesce(F.col(text), F.lit("")).alias("text")))
+    telling = telling_terms(marked(df, key, text), texts_by_row(df, key, text))
 
     @F.arrow_udf("string")
     def blanked(texts: pa.Array, terms: pa.Array) -> pa.Array:

@@ -107,6 +107,17 @@ def test_a_term_near_an_entity_that_occurs_once_is_telling(spark):
     assert disclosure.find_personal_data(alone).first().terms == []
 
 
+def test_telling_terms_are_blanked_wherever_they_stand(spark):
+    # Made-up person and address; the name also stands far from the address, and in a text without it.
+    far = "Zmeskall z@mail.example " + "kadan lofer migol " * 20 + "ZMESKALL'S zmeskall’s, zmeskall@"
+    frame = documents_with_names(spark, {i: "Zmeskall z@mail.example" for i in range(4)} | {7: far, 9: "Zmeskall"})
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(frame).collect()}
+    assert len(clean) == 300 and [i for i, text in clean.items() if "zmeskall" in text.lower()] == []
+    texts = dict(frame.collect())
+    found = {r.doc_id: [texts[r.doc_id][t.start : t.end] for t in r.terms] for r in disclosure.find_personal_data(frame).collect()}
+    assert found[7] == ["Zmeskall", "ZMESKALL", "zmeskall", "zmeskall"] and found[9] == ["Zmeskall"]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><body><nav><ul><li><a href="/a">Home</a></ul></nav>
 <div class="cookie-notice">We use cookies on this site. Please accept all of them now.</div>
 <article><h1>A &amp; B</h1><p>First <b>bold</b>er  part<br>goes on.<p>Next.<script>var t="</p>";</script></article>
