@@ -29,6 +29,11 @@ BOILERPLATE_WORDS = re.compile(
     r"(^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-?\w*|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|tags|toolbar|widget)($|[\s_-])",
     re.I,
 )
+# Class names that tell how a part is laid out, such as "has-sidebar", not what it is.
+LAYOUT_WORDS = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|no|with|without)[_-]\S+", re.I)
+# Parts in which an article is a teaser or a comment, not the page's own.
+APART_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
+APART_WORDS = re.compile(r"(^|[\s_-])(comments?|comment-?\w*|disqus|replies|related)($|[\s_-])", re.I)
 
 # A tag from after its "<" or "</" on: name and attributes. Without an end it reaches the end of the page.
 TAG = re.compile(r"""([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|))*+)>""")
@@ -53,6 +58,21 @@ class Element:
     hidden: bool
     content: bool
     boilerplate: bool
+    # In a part whose articles aren't the page's own.
+    apart: bool = False
+    # The form around it, and whether that marks it as boilerplate.
+    form: Form | None = None
+    in_form: bool = False
+
+
+@dataclass
+class Form:
+    """A form with the length of the text in it: one that holds most of the page is no input form."""
+
+    around: Form | None
+    in_form: bool
+    length: int = 0
+    boilerplate: bool = False
 
 
 @dataclass
@@ -62,6 +82,8 @@ class Block:
     parent: int
     content: bool
     boilerplate: bool
+    form: Form | None = None
+    in_form: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -76,6 +98,7 @@ class Blocks:
         self.elements = 0
         self.links = 0
         self.blocks: list[Block] = []
+        self.forms: list[Form] = []
         self.current: Block | None = None
 
     def read(self, html: str) -> None:
@@ -123,14 +146,24 @@ class Blocks:
         self.links += tag == "a"
         up = self.open[-1]
         values = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if TELLING.search(attributes) else {}
-        names = f"{values.get('class', '')} {values.get('id', '')}"
+        names = LAYOUT_WORDS.sub("", f"{values.get('class', '')} {values.get('id', '')}")
         role = values.get("role", "").lower()
         whole = tag in ("html", "body") or tag in CONTENT_TAGS
-        bad = tag in BOILERPLATE_TAGS and not (tag == "header" and up.content) or role in BOILERPLATE_ROLES or not whole and bool(BOILERPLATE_WORDS.search(names))
+        named = not whole and bool(BOILERPLATE_WORDS.search(names))
+        bad = tag in BOILERPLATE_TAGS and not (tag == "header" and up.content) or role in BOILERPLATE_ROLES or named
         good = tag in CONTENT_TAGS or role in ("main", "article") or bool(CONTENT_WORDS.search(names))
+        form = tag == "form" and not named and role in ("", "form")
+        # The page's own article or main part clears the marks of what is around it.
+        own = good and not bad and not up.apart
+        apart = up.apart or tag in APART_TAGS or named and bool(APART_WORDS.search(names))
         hidden = up.hidden or tag in HIDDEN or "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
         self.elements += 1
-        self.open.append(Element(tag, self.elements, hidden and tag != "body", (up.content or good) and not bad, up.boilerplate or bad))
+        around = up.form
+        if form:
+            around = Form(up.form, up.in_form)
+            self.forms.append(around)
+        content, boilerplate = (up.content or good) and (form or not bad), not own and (up.boilerplate or bad and not form)
+        self.open.append(Element(tag, self.elements, hidden and tag != "body", content, boilerplate, apart, around, form or up.in_form and not own))
         self.open_tags[tag] = self.open_tags.get(tag, 0) + 1
 
     def _pop(self) -> None:
@@ -159,7 +192,7 @@ class Blocks:
             if data.isspace():
                 return
             around = next(e for e in reversed(self.open) if e.tag not in INLINE)
-            self.current = Block(around.number, at.content, at.boilerplate)
+            self.current = Block(around.number, at.content, at.boilerplate, at.form, at.in_form)
             self.blocks.append(self.current)
         self.current.parts.append(data)
         if self.links > 0:
@@ -172,6 +205,18 @@ def page_blocks(html: str) -> list[Block]:
     parser.read(html)
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())
+        if block.form:
+            block.form.length += len(block.text)
+    # Forms are listed after those around them.
+    for form in reversed(parser.forms):
+        if form.around:
+            form.around.length += form.length
+    length = sum(len(b.text) for b in parser.blocks)
+    for form in parser.forms:
+        form.boilerplate = 2 * form.length <= length or bool(form.in_form and form.around and form.around.boilerplate)
+    for block in parser.blocks:
+        if block.in_form and block.form and block.form.boilerplate:
+            block.content, block.boilerplate = False, True
     return [b for b in parser.blocks if b.text]
 
 

@@ -132,6 +132,22 @@ def test_main_text(spark):
     assert extract_main_text(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", ['form id="aspnetForm"', 'div class="has-sidebar"', 'div class="layout no-sidebar"', 'div class="sidebar-right"'])
+def test_main_text_in_a_marked_wrapper(wrapper):
+    body = PAGE.partition("</head><body>")
+    wrapped = f"{body[0]}{body[1]}<{wrapper}>{body[2]}</footer></{wrapper.split()[0]}>"
+    assert main_text(wrapped) == main_text(PAGE) != ""
+
+
+def test_main_text_without_an_article_in_a_form_or_layout():
+    text = "This page has one long paragraph of plain text, which no article or main element holds, and it ends here."
+    search = '<form action="/search"><p>Type what you are looking for into the field and press the key.</p></form>'
+    for start, end in (('<form id="aspnetForm">', "</form>"), ('<div class="has-sidebar">', "</div>")):
+        assert main_text(f"<body>{start}<nav><a href=/>Home</a></nav><div><p>{text}</p></div>{end}") == text
+    assert main_text(f"<body><article><p>{text}</p>{search}</article>") == text
+    assert main_text(f"<body><article><p>{text}</p></article><div class=comments><article><p>{text}</p></article></div>") == text
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_cuts_are_minimal(seed):
     rng = np.random.default_rng(seed)
