@@ -21,11 +21,16 @@ from pyspark.sql import functions as F
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASE = 1_000_003
 
-# Characters of the spans that a fingerprint samples, and how many of their hashes it keeps.
+# Most characters of the spans that a fingerprint samples, and how many of their hashes it keeps.
 SPAN = 16
 SKETCH = 64
 
 
+def span_length(size: int) -> int:
+    """Characters of the spans to sample in a text of ``size``: short enough for many to fit into half of it."""
+    return min(SPAN, max(size // 8, 2 if size > 4 else 1))
+
+
 class Powers:
     """Powers of the base and of its inverse, grown as longer texts come."""
 
@@ -51,6 +56,7 @@ class PrefixHash:
     def __init__(self, text: str):
         self.codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
         self.size = self.codes.size
+        self.sketches: dict[int, np.ndarray] = {}
 
     def _prefix(self, k: int) -> np.ndarray:
         powers = POWERS[k]
@@ -78,12 +84,16 @@ class PrefixHash:
                 high = middle - 1
         return low
 
-    @cached_property
-    def sketch(self) -> np.ndarray:
-        """The least distinct hashes of all spans of ``SPAN`` characters; of the whole text if it is shorter."""
-        if not self.size:
+    def sketch(self, length: int) -> np.ndarray:
+        """The least distinct hashes of all spans of ``length`` characters."""
+        if length not in self.sketches:
+            self.sketches[length] = self._sketch(length)
+        return self.sketches[length]
+
+    def _sketch(self, length: int) -> np.ndarray:
+        if self.size < length:
             return np.zeros(0, np.uint32)
-        length, prime = min(SPAN, self.size), np.uint64(PRIMES[0])
+        prime = np.uint64(PRIMES[0])
         h = self.prefixes[0]
         spans = (h[length:] - h[:-length]) % prime * POWERS[0].down[: self.size - length + 1] % prime
         mixed = (spans * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
@@ -95,16 +105,21 @@ class PrefixHash:
 
     @property
     def fingerprint(self) -> str:
-        """Length and hash of the whole text, then the sketch, in hexadecimal digits."""
-        return f"{self.size:08x}{''.join(f'{h:08x}' for h in self.span(0, self.size))}{self.sketch.astype('>u4').tobytes().hex()}"
+        """Length and hash of the whole text, then the sketch for that length, in hexadecimal digits."""
+        return f"{self.size:08x}{''.join(f'{h:08x}' for h in self.span(0, self.size))}{self.sketch(span_length(self.size)).astype('>u4').tobytes().hex()}"
 
 
 def likeness(a: PrefixHash, b: PrefixHash) -> float:
-    """Share of spans that two texts have in common (0 to 1), estimated from their sketches; 1 for two empty texts."""
+    """Share of spans that two texts have in common (0 to 1), estimated from their sketches; 1 for two empty texts.
+
+    The shorter text sets the length of the spans for both.
+    """
     if not a.size or not b.size:
         return float(a.size == b.size)
-    least = np.union1d(a.sketch, b.sketch)[: max(a.sketch.size, b.sketch.size)]
-    shared = np.isin(least, np.intersect1d(a.sketch, b.sketch, assume_unique=True), assume_unique=True).sum()
+    length = span_length(min(a.size, b.size))
+    one, two = a.sketch(length), b.sketch(length)
+    least = np.union1d(one, two)[:SKETCH]
+    shared = np.isin(least, np.intersect1d(one, two, assume_unique=True), assume_unique=True).sum()
     return float(2 * shared / (least.size + shared))
 
 

@@ -116,6 +116,13 @@ def test_span_hashes_and_common_extensions():
     assert likeness(PrefixHash(""), PrefixHash("")) == 1.0 and likeness(PrefixHash(""), same) == 0.0
 
 
+@pytest.mark.parametrize("text", ["ab", "abcde", "quick brown foxes ju", "sphinx of black quartz, judge my vow"])
+def test_half_of_a_short_text_counts(text):
+    own, other = PrefixHash(text), PrefixHash("0123456789" * 5)
+    assert 0.3 < likeness(own, PrefixHash(edit(text, "0123456789" * 5))) < 0.7
+    assert likeness(own, other) == 0.0 and likeness(own, PrefixHash(text)) == 1.0
+
+
 def test_fingerprints_meet_the_next_document(docs, rows):
     with_keys = [(i, t or "") for i, t in rows if i is not None and i != 3]
     frame = docs.where("doc_id != 3")
