@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing."""
+"""Near-duplicate documents by SimHash fingerprints and an index of their one-bit neighbourhoods."""
 
 from __future__ import annotations
 
@@ -59,10 +59,10 @@ def link_fingerprints(df: DataFrame, fingerprint: str = "fingerprint") -> DataFr
 
     Returns (``fingerprint``, ``root``), one row per distinct fingerprint.
     Each fingerprint enters an index once for every member of the Hamming ball
-    of radius 1 around each of its segments. The other segments stay part of
-    the index key, so an entry matches at most 65 fingerprints, however many
-    near copies there are, and all of them are within ``MAX_DISTANCE`` of each
-    other; full distances are still verified. An entry keeps its matches as one
+    of radius 1 around it. The whole fingerprint is the index key, so an entry
+    matches at most 65 fingerprints, however many near copies there are, and
+    all of them are within ``MAX_DISTANCE`` of each other; full distances are
+    still verified. An entry keeps its matches as one
     bit mask, which Spark combines before the shuffle. Linking every match to
     the least one loses no connection.
     """
