@@ -6,12 +6,15 @@ which names a folder that every machine has.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payline.llm import byte_bpe, disclosure, main_text, neighbours, packing, prefix_hashes, sharding, simhash, toxicity
+from payline.llm import byte_bpe, clustering, disclosure, main_text, neighbours, packing, part_codes, prefix_hashes, quality, sharding, simhash, toxicity
+from payline.llm.durable import durable
 from payline.llm.token_counts import SPLIT_PATTERN, count_tokens
 
 # Documents with more tokens than this don't fit a short training window.
@@ -22,6 +25,7 @@ DOCUMENT_OVERHEAD = 16
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.5
+GOOD_FROM = 0.5
 NEIGHBOURS = 5
 
 
@@ -118,3 +122,46 @@ def bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     coded = byte_bpe.decode_ids(byte_bpe.encode_text(documents(spark, base), ranks, SPLIT_PATTERN), ranks, SPLIT_PATTERN)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embeddings(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.parquet(f"{base}/embeddings.parquet")
+
+
+def digits_sha256(numbers: Sequence[int]) -> str:
+    """Checksum of integers written in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of every embedding and its distance to the centroid, with the spread of the cluster and of all."""
+    rows, centroids = clustering.cluster_vectors(embeddings(spark, base))
+    rows = durable(rows)
+    spread = {r["cluster"]: int(r["spread"]) for r in rows.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    facts = [(c, n, sum(spread.values()), digits_sha256(centroids[c].tolist())) for c, n in spread.items()]
+    known = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(known), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Code of every embedding and what it loses, with the loss of all embeddings of the same label."""
+    rows = embeddings(spark, base).select("vec_id", "embedding", "label")
+    books = part_codes.fit_codebooks(rows)
+    coded = durable(part_codes.encode(rows, books).select("vec_id", "label", "code", "error"))
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    joined = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digits_sha256(books.ravel().tolist())).alias("codebooks_sha256"))
+
+
+def unseen_quality(key: str) -> Column:
+    """True for the third of the keys whose quality labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is good, learned from trusted good ones and unlabelled text."""
+    docs = documents(spark, base)
+    trusted = spark.read.parquet(f"{base}/labels.parquet").where((F.col("quality") == 1) & ~unseen_quality("doc_id"))
+    model = quality.train(docs.where(~unseen_quality("doc_id")), trusted.select("doc_id"))
+    scored = quality.add_quality(docs, model)
+    return scored.select("doc_id", unseen_quality("doc_id").alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
