@@ -1,17 +1,20 @@
-"""Job titles: new open-ended titles taken from a review form."""
+"""Job titles: new open-ended titles taken from a review form, and titles beside salaries on one timeline."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payline.functions.dates import open_end, timestamp
+from payline.functions.dates import day_before, open_end, timestamp
 from payline.operators.common import assign_ids, next_id_base, small_side
 from payline.operators.timelines import title_end_dates
 from payline.schemas import TITLE_COLUMNS
 
+# Pay type of the base salary.
+BASE_SALARY = "2200"
+
 
 def new_titles(
     titles: DataFrame,
@@ -55,3 +58,30 @@ def new_titles(
         next_id_base(titles, "title_id"),
     )
     return title_end_dates(titles.select(*TITLE_COLUMNS).unionByName(added.select(*TITLE_COLUMNS)))
+
+
+def title_and_pay(titles: DataFrame, compensation: DataFrame, pay_type: str = BASE_SALARY) -> DataFrame:
+    """Each employee's job title and salary on one timeline without gaps.
+
+    Every date on which a title or a pay row of ``pay_type`` starts begins a
+    new row, which lasts until the day before the next. It holds the latest
+    title and pay row up to then (the highest id of a day), as stored. Rows
+    shrink to one a day before the window, so an employee with very many rows
+    weighs on no task.
+    """
+    title = F.struct("title_id", "title_code")
+    pay = F.struct("compensation_id", F.col("paid_value").alias("salary"), "currency")
+    starts = titles.select("id_payee", F.col("effective_date").alias("start_date"), title.alias("title")).unionByName(
+        compensation.where(F.col("payroll_type") == pay_type).select("id_payee", F.col("award_date").alias("start_date"), pay.alias("pay")),
+        allowMissingColumns=True,
+    )
+    days = starts.groupBy("id_payee", "start_date").agg(F.max("title").alias("title"), F.max("pay").alias("pay"))
+    order = Window.partitionBy("id_payee").orderBy("start_date")
+    held = days.select(
+        "id_payee",
+        "start_date",
+        F.coalesce(day_before(F.lead("start_date").over(order)), open_end()).alias("end_date"),
+        F.last("title", ignorenulls=True).over(order).alias("title"),
+        F.last("pay", ignorenulls=True).over(order).alias("pay"),
+    )
+    return held.select("id_payee", "start_date", "end_date", "title.*", "pay.*")

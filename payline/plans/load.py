@@ -2,8 +2,8 @@
 
 Order of work: quality gate, resolution of payee and pay type, upsert on
 (payee, pay type, award date), recomputation of every active timeline's end
-dates, then precedence of professional over legacy bonus. The whole load is
-one lazy plan; its only write is the next version of ``compensation``.
+dates, then precedence of professional over legacy bonus. The merged and the
+closed table are each computed once, as later steps read them several times.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payline.operators import overlaps, staging, timelines, upsert
-from payline.operators.common import dry_run_diff
+from payline.operators.common import dry_run_diff, materialize
 from payline.schemas import COMPENSATION_COLUMNS
 from payline.sinks.workspace import Workspace
 from payline.sources.tables import Tables
@@ -24,12 +24,16 @@ LOAD_RUN = dt.datetime(2026, 5, 4, 10, 0, 0)
 
 
 def load_next_state(
-    staged: DataFrame, payees: DataFrame, payroll_types: DataFrame, compensation: DataFrame, now: dt.datetime
+    staged: DataFrame, payees: DataFrame, payroll_types: DataFrame, compensation: DataFrame, now: dt.datetime, last_id: int | None = None
 ) -> DataFrame:
-    """The pay table after loading ``staged``: gate, resolve, upsert, close ends, resolve overlaps."""
+    """The pay table after loading ``staged``: gate, resolve, upsert, close ends, resolve overlaps.
+
+    ``last_id`` is the highest id in use, by default that of ``compensation``.
+    """
     source = staging.resolve_staging(staged, payees, payroll_types)
-    merged = upsert.upsert_compensation(compensation, source, now)
-    return overlaps.resolve_overlaps(timelines.close_end_dates(merged, payroll_types))
+    merged = materialize(upsert.upsert_compensation(compensation, source, now, last_id))
+    closed = materialize(timelines.close_end_dates(merged, payroll_types))
+    return overlaps.resolve_overlaps(closed)
 
 
 def run_load(tables: Tables, ws: Workspace, now: dt.datetime, staged: DataFrame | None = None) -> DataFrame:
@@ -116,6 +120,16 @@ def upsert_compensation(spark: SparkSession, base: str) -> DataFrame:
     return upsert.upsert_compensation(t.compensation, source, LOAD_RUN)
 
 
+def upload_insert_ids(spark: SparkSession, base: str) -> DataFrame:
+    """The pay rows that the staged upload inserts, with ids that every run repeats."""
+    t = Tables(spark, base)
+    source = staging.resolve_staging(t.staging(), t.payees, t.payroll_types)
+    return upsert.inserted_lines(t.compensation, source).select(
+        "compensation_id", "id_payee", "personnel_number", "payroll_type", "award_date",
+        "target_value", "paid_value", "currency", "pipeline_processing_id", "file_processing_id",
+    )
+
+
 def next_end_dates(spark: SparkSession, base: str) -> DataFrame:
     """Proposed end date of every active pay row: the day before the next award in its timeline."""
     t = Tables(spark, base)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payline.operators import letter_review, summaries, timelines
+from payline.operators import letter_review, summaries, timelines, titles
 from payline.sources.tables import Tables
 
 # Day of the standard as-of read.
@@ -63,3 +63,9 @@ def letter_pay_mismatches(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     letters = letter_review.plan_letters(t.review_dataset, LETTER_PLAN, letter_review.PROMISE_COLUMNS)
     return letter_review.pay_mismatches(letters, t.compensation)
+
+
+def title_pay_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Each employee's job title and base salary on any day, as one timeline."""
+    t = Tables(spark, base)
+    return titles.title_and_pay(t.job_titles, t.compensation)

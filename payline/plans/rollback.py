@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payline.operators import history
+from payline.operators import history, periods
 from payline.sinks.workspace import Workspace
 from payline.sources.tables import Tables
 
@@ -92,3 +92,13 @@ def form_edit_activity(spark: SparkSession, base: str) -> DataFrame:
 def form_change_trail(spark: SparkSession, base: str) -> DataFrame:
     """Who changed which form value, when, and from what to what, over the whole history."""
     return history.change_trail(Tables(spark, base).form_history)
+
+
+def form_value_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Which value each form cell held from when until when."""
+    return periods.value_periods(Tables(spark, base).form_history)
+
+
+def late_form_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Form values that arrived after a newer input and replaced it, and how long they stood."""
+    return periods.late_corrections(Tables(spark, base).form_history)
