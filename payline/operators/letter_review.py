@@ -40,17 +40,21 @@ def latest_pay(compensation: DataFrame) -> DataFrame:
     return compensation.groupBy(*keys).agg(newest).select("id_payee", "payroll_type", "fiscal_year", *[f"pay.{v}" for v in PAY_VALUES])
 
 
+def bonus_in_francs() -> Column:
+    """A letter's bonus in Swiss francs; NULL without a total or a usable exchange rate."""
+    return F.round(F.col("total_bonus_ccy") / F.nullif("fxrate_ccy_chf", F.lit(0)), 2)
+
+
 def bonus_budget(letters: DataFrame) -> DataFrame:
     """Bonuses in Swiss francs by legal entity, department and cost centre, with subtotals on every level.
 
     A bonus without a usable exchange rate has no amount and counts as unconverted.
     """
-    rate = F.nullif("fxrate_ccy_chf", F.lit(0))
     amounts = letters.select(
         F.col("org_legal_entity_code").alias("entity_code"),
         F.col("org_department_code").alias("department_code"),
         F.col("org_cost_center_code").alias("cost_centre_code"),
-        F.round(F.col("total_bonus_ccy") / rate, 2).alias("chf"),
+        bonus_in_francs().alias("chf"),
         F.col("total_bonus_ccy").isNotNull().alias("has_total"),
     )
     codes = ["entity_code", "department_code", "cost_centre_code"]

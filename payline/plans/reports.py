@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payline.operators import letter_review, summaries, timelines, titles
+from payline.operators import fair_pay, letter_review, summaries, timelines, titles
 from payline.sources.tables import Tables
 
 # Day of the standard as-of read.
@@ -69,3 +69,15 @@ def title_pay_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Each employee's job title and base salary on any day, as one timeline."""
     t = Tables(spark, base)
     return titles.title_and_pay(t.job_titles, t.compensation)
+
+
+def bonus_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Each letter's bonus among those of its peers, and whether it lies far outside."""
+    letters = letter_review.plan_letters(Tables(spark, base).review_dataset, LETTER_PLAN, letter_review.BUDGET_COLUMNS)
+    return fair_pay.outliers(letters)
+
+
+def equal_pay_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """The pay gap between women and men in the standard plan, raw and for comparable employees."""
+    letters = letter_review.plan_letters(Tables(spark, base).review_dataset, LETTER_PLAN, fair_pay.GAP_COLUMNS)
+    return fair_pay.pay_gap(letters)
