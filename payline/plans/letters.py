@@ -130,8 +130,7 @@ def promotion_content(letters: DataFrame) -> DataFrame:
 
 def write_letters(ws: Workspace, table: str, content: DataFrame, plan: int) -> DataFrame:
     """Replace the plan's partition of a letters table and return it read back."""
-    ws.replace_slice(table, content, "id_plan", plan)
-    written = ws.read(table).where(F.col("id_plan") == plan)
+    written = ws.replace_slice(table, content, "id_plan", plan)
     return written.withColumn("id_plan", F.col("id_plan").cast("bigint")).select(*content.columns)
 
 

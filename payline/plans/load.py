@@ -188,10 +188,10 @@ def interval_overlap_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trim_overlaps_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Compensation after the trial overlap rule; fails when a legacy period overlaps two."""
+    """Compensation after the trial rule for legacy periods that overlap professional ones."""
     return overlaps.trim_overlaps_merge(Tables(spark, base).compensation)
 
 
 def overlap_trim_trial(spark: SparkSession, base: str) -> DataFrame:
-    """Dry run of the trial overlap rule on the payees it can handle."""
+    """Dry run of the trial overlap rule on payees whose legacy periods meet at most one professional one each."""
     return overlaps.trim_trial(Tables(spark, base).compensation)

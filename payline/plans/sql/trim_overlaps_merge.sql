@@ -1,16 +1,11 @@
-WITH l AS (SELECT * FROM compensation WHERE payroll_type = '1600'),
-h AS (SELECT * FROM compensation WHERE payroll_type = '2020'),
-ov AS (
-  SELECT l.compensation_id AS lid, l.id_payee, count(h.compensation_id) AS n,
-         max(h.award_date) AS hs, max(h.end_date) AS he
-  FROM l LEFT JOIN h ON h.id_payee = l.id_payee AND h.award_date <= l.end_date AND h.end_date >= l.award_date
-  GROUP BY l.compensation_id, l.id_payee
-),
-checked AS (SELECT * FROM ov WHERE CASE WHEN n >= 2 THEN error('a legacy period overlaps several professional periods') ELSE true END)
-  SELECT * FROM compensation WHERE payroll_type IS DISTINCT FROM '1600'
-  UNION ALL
-  SELECT c.* REPLACE (
-           CASE WHEN o.n = 1 AND o.hs <= c.award_date THEN o.he + 1 ELSE c.award_date END AS award_date,
-           CASE WHEN o.n = 1 THEN o.hs - 1 ELSE c.end_date END AS end_date)
-  FROM compensation c JOIN checked o ON o.lid = c.compensation_id
-  WHERE c.payroll_type = '1600' AND NOT (o.n = 1 AND o.hs <= c.award_date AND o.he >= c.end_date)
+WITH h AS (SELECT id_payee, award_date AS hs, end_date AS he FROM compensation WHERE payroll_type = '2020'),
+met AS (
+  SELECT l.compensation_id, bool_or(hs <= l.award_date AND he >= l.end_date) AS covered, min(hs) AS first_start,
+         max(he) FILTER (hs <= l.award_date) AS cover_end
+  FROM compensation l JOIN h ON h.id_payee = l.id_payee AND hs <= l.end_date AND he >= l.award_date
+  WHERE l.payroll_type = '1600'
+  GROUP BY l.compensation_id
+)
+SELECT c.* REPLACE (coalesce(cover_end + 1, award_date) AS award_date, coalesce(first_start - 1, end_date) AS end_date)
+FROM compensation c LEFT JOIN met USING (compensation_id)
+WHERE NOT coalesce(covered, false)

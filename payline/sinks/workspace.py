@@ -3,7 +3,8 @@
 Parquet tables cannot be updated in place, so a job writes a table's next
 state as a new version folder (``<root>/<table>/v<NNNNNN>``) and readers take
 the highest version. Backups are written under a stamped name and refuse to
-overwrite; archive slices are static partition overwrites; logs are appends.
+overwrite; an archive keeps each slice as a versioned table of its own; logs
+are appends.
 A version is first written under a unique name and only then takes the next
 number, so it appears whole or not at all and two writers can't meet. Nothing
 here deletes data except folders that the same call created.
@@ -100,15 +101,31 @@ class Workspace:
 
     def release(self, table: str, pending: str, df: DataFrame) -> DataFrame:
         """Make a prepared folder the next version of ``table`` and return it read back."""
+        target = self.next_version(table)
+        self.release_together([(pending, target)])
+        return self.spark.read.schema(df.schema).parquet(target)
+
+    def next_version(self, table: str) -> str:
+        """The folder of the next version of ``table``, which no other writer gets."""
         existing = self.versions(table)
         number = int(existing[-1][1:]) + 1 if existing else 1
         while not self._claim(f"{self.path(table)}/_claim-v{number:06d}"):
             number += 1
-        target = f"{self.path(table)}/v{number:06d}"
-        fs, source = self._fs_path(pending)
-        if not fs.rename(source, self._fs_path(target)[1]):
-            raise OSError(f"{pending} could not become {target}")
-        return self.spark.read.schema(df.schema).parquet(target)
+        return f"{self.path(table)}/v{number:06d}"
+
+    def release_together(self, moves: list[tuple[str, str]]) -> None:
+        """Rename prepared folders to their targets; if one fails, those already renamed are withdrawn."""
+        done: list[str] = []
+        try:
+            for pending, target in moves:
+                fs, source = self._fs_path(pending)
+                if not fs.rename(source, self._fs_path(target)[1]):
+                    raise OSError(f"{pending} could not become {target}")
+                done.append(target)
+        except Exception:
+            for target in done:
+                self._remove_own(target)
+            raise
 
     def _claim(self, path: str) -> bool:
         """Create an empty file; False if it exists, so only one writer gets a number."""
@@ -137,18 +154,25 @@ class Workspace:
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    def replace_slice(self, table: str, df: DataFrame, column: str, value) -> None:
-        """Replace one partition of ``table`` (static overwrite: an empty slice clears it).
-
-        The rows are computed into a folder of their own first, so a failure
-        there leaves the old slice as it was.
-        """
-        target = f"{self.path(table)}/{column}={value}"
-        pending = self.prepare(f"_slices/{table}", df.drop(column))
-        try:
-            self.spark.read.schema(df.drop(column).schema).parquet(pending).write.mode("overwrite").parquet(target)
-        finally:
-            self.discard(pending)
+    @staticmethod
+    def slice_name(table: str, column: str, value) -> str:
+        """The versioned table that holds the rows of ``table`` with one value of ``column``."""
+        return f"{table}/{column}={value}"
+
+    def replace_slice(self, table: str, df: DataFrame, column: str, value) -> DataFrame:
+        """Make ``df`` the rows of ``table`` with that value; a failure leaves the old ones, an empty ``df`` clears them."""
+        return self.write_version(self.slice_name(table, column, value), df.drop(column)).withColumn(column, F.lit(value))
+
+    def read_slices(self, table: str, column: str) -> DataFrame:
+        """All current slices of ``table``, with ``column`` as text."""
+        found = None
+        for name in sorted(c for c in self.children(self.path(table)) if c.startswith(f"{column}=")):
+            if self.latest_path(f"{table}/{name}"):
+                rows = self.current(f"{table}/{name}").withColumn(column, F.lit(name.split("=", 1)[1]))
+                found = rows if found is None else found.unionByName(rows)
+        if found is None:
+            raise FileNotFoundError(f"no slice of {table} in {self.root}")
+        return found
 
     def append(self, table: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(table))

@@ -13,7 +13,7 @@ from tests.builders import history as history_table
 LOW = (D(2024, 3, 1), D(2024, 6, 30))
 
 # (high rows, expected result of the precedence rule, expected result of the trial rule)
-# A result is (start, end), "deleted" or "error".
+# A result is (start, end) or "deleted".
 OVERLAP_CASES = [
     ([(D(2024, 8, 1), D(2024, 12, 31))], LOW, LOW),
     ([(D(2024, 1, 1), D(2024, 3, 31))], (D(2024, 4, 1), D(2024, 6, 30)), (D(2024, 4, 1), D(2023, 12, 31))),
@@ -23,8 +23,8 @@ OVERLAP_CASES = [
     ([(D(2024, 1, 1), D(2024, 12, 31))], (D(2025, 1, 1), D(2024, 6, 30)), "deleted"),
     ([(D(2024, 3, 1), D(2024, 6, 30))], "deleted", "deleted"),
     ([(D(2024, 3, 1), D(2024, 3, 31))], "deleted", (D(2024, 4, 1), D(2024, 2, 29))),
-    ([(D(2024, 1, 1), D(2024, 3, 31)), (D(2024, 6, 1), D(2024, 12, 31))], "deleted", "error"),
-    ([(D(2024, 4, 1), D(2024, 4, 15)), (D(2024, 5, 1), D(2024, 5, 15))], (D(2024, 3, 1), D(2024, 3, 31)), "error"),
+    ([(D(2024, 1, 1), D(2024, 3, 31)), (D(2024, 6, 1), D(2024, 12, 31))], "deleted", (D(2024, 4, 1), D(2023, 12, 31))),
+    ([(D(2024, 4, 1), D(2024, 4, 15)), (D(2024, 5, 1), D(2024, 5, 15))], (D(2024, 3, 1), D(2024, 3, 31)), (D(2024, 3, 1), D(2024, 3, 31))),
 ]
 
 
@@ -55,12 +55,7 @@ def test_precedence_rule(spark, highs, precedence, _trial):
 
 @pytest.mark.parametrize("highs,_precedence,trial", OVERLAP_CASES)
 def test_trial_rule(spark, highs, _precedence, trial):
-    table = _case_table(spark, highs)
-    if trial == "error":
-        with pytest.raises(Exception, match="several professional"):
-            overlaps.trim_overlaps_merge(table).collect()
-        return
-    assert _low_result(overlaps.trim_overlaps_merge(table)) == trial
+    assert _low_result(overlaps.trim_overlaps_merge(_case_table(spark, highs))) == trial
 
 
 def test_end_dates_close_timelines_and_skip_inactive(spark):

@@ -69,7 +69,7 @@ def test_publish_twice_keeps_one_archive_slice(spark):
     publish.run_publish(tables, ws, 31, dt.datetime(2026, 5, 4))
     publish.run_publish(tables, ws, 31, dt.datetime(2026, 5, 4, 1))
     planned = tables.review_dataset.where(F.col("id_plan") == 31).count()
-    assert ws.read("archive").where(F.col("id_plan") == 31).count() == planned
+    assert ws.read_slices("archive", "id_plan").where(F.col("id_plan") == 31).count() == planned
     assert ws.versions("compensation") == ["v000001", "v000002"]
 
 
@@ -79,7 +79,7 @@ def test_overwrite_publish_appends_archive_every_run(spark):
     publish.run_publish(tables, ws, 31, dt.datetime(2026, 5, 4), keep_old_values=False)
     publish.run_publish(tables, ws, 31, dt.datetime(2026, 5, 4, 1), keep_old_values=False)
     planned = tables.review_dataset.where(F.col("id_plan") == 31).count()
-    archived = ws.read("archive_appended")
+    archived = ws.read_slices("archive_appended", "run")
     assert archived.count() == 2 * planned
     assert "is_identified_staff" not in archived.columns
 
@@ -134,20 +134,40 @@ def test_history_stream_restart_gives_the_same_state(spark):
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
 
 
-def test_staging_stream_loads_each_file_once(spark):
-    base = data("sf0.01")
-    tables = Tables(spark, base)
-    ws = Workspace.new_run(spark)
-    landing = ws.path("landing")
-    tables.staging().repartition("file_processing_id").write.partitionBy("file_processing_id").parquet(landing)
-    ckpt = ws.path("ckpt")
-    staging_files.start(spark, landing, tables, ws, ckpt, load.LOAD_RUN).awaitTermination()
-    first = staging_files.current(ws, tables)
-    batches = [v for v in ws.children(ws.path(staging_files.STATE_TABLE))]
-    assert len(batches) == tables.staging().select("file_processing_id").distinct().count()
-    staging_files.start(spark, landing, tables, ws, ckpt, load.LOAD_RUN).awaitTermination()
-    assert sorted(ws.children(ws.path(staging_files.STATE_TABLE))) == sorted(batches)
-    assert staging_files.current(ws, tables).count() == first.count()
+def test_uploads_are_loaded_in_order_and_once(spark):
+    tables, ws = Tables(spark, data("sf0.001")), Workspace.new_run(spark)
+    lines, landing = tables.upload_lines, ws.path("landing")
+    uploads = sorted(r[0] for r in lines.select("file_processing_id").distinct().collect())
+    want = tables.compensation
+    for i, upload in enumerate(uploads):
+        want = load.load_next_state(lines.where(F.col("file_processing_id") == upload), tables.payees, tables.payroll_types, want, load.LOAD_RUN)
+        want = ws.write_version("expected", want)
+        if i in (3, 5):
+            # Files land in two batches, each the wrong way round; the stream restarts in between.
+            for late in reversed(uploads[:4] if i == 3 else uploads[4:]):
+                lines.where(F.col("file_processing_id") == late).drop("file_processing_id").write.parquet(f"{landing}/file_processing_id={late}")
+            staging_files.start(spark, landing, tables, ws, ws.path("ckpt"), load.LOAD_RUN, buckets=16).awaitTermination()
+            got = staging_files.current(ws)
+            assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    states = staging_files.pay_table(ws).states()
+    staging_files.start(spark, landing, tables, ws, ws.path("ckpt"), load.LOAD_RUN, buckets=16).awaitTermination()
+    assert staging_files.pay_table(ws).states() == states and len(states) == 3
+
+
+def test_buckets_without_lines_keep_their_files(spark):
+    tables, ws = Tables(spark, data("sf0.001")), Workspace.new_run(spark)
+    pay, nothing = staging_files.pay_table(ws, 16), tables.staging().limit(0)
+    staging_files.deal(pay, tables.compensation)
+    state = pay.state(staging_files.FIRST_STATE)
+    while not all(b.settled for b in state):
+        state = staging_files.load_upload(pay, state, nothing, tables, load.LOAD_RUN)
+    assert staging_files.load_upload(pay, state, nothing, tables, load.LOAD_RUN) == state
+    # One employee's line, made up for the test.
+    who = tables.payees.where("code_payee = trim(code_payee)").first()
+    line = spark.createDataFrame([(who.code_payee, "2020", "2031-04-01", "1", "2", "CHF", "0", 1, 1)], tables.staging().schema)
+    after = staging_files.load_upload(pay, state, line, tables, load.LOAD_RUN)
+    changed = [new.number for old, new in zip(state, after, strict=True) if old.folder != new.folder]
+    assert changed == sorted(pay.numbers(tables.payees.where(F.col("id_payee") == who.id_payee)))
 
 
 def test_failed_publish_logs_and_keeps_both_tables(spark):
@@ -170,6 +190,29 @@ def test_failed_publish_logs_and_keeps_both_tables(spark):
     assert not ws.exists(ws.path("archive"))
 
 
+@pytest.mark.parametrize("failing", ["archive write", "release"])
+def test_failed_republish_keeps_both_tables(spark, monkeypatch, failing):
+    tables, ws = Tables(spark, data("sf0.001")), Workspace.new_run(spark)
+    publish.run_publish(tables, ws, 31, dt.datetime(2026, 5, 4))
+    before = ws.latest_path("compensation"), ws.latest_path("archive/id_plan=31")
+    if failing == "release":
+        rename = ws._fs_path
+
+        def broken(path):
+            if "/archive/id_plan=31/v000002" in path:
+                raise OSError("storage is gone")
+            return rename(path)
+
+        monkeypatch.setattr(ws, "_fs_path", broken)
+    else:
+        tables.__dict__["review_dataset"] = tables.review_dataset.withColumn("allowance_name", F.raise_error(F.lit("unreadable")).cast("string"))
+    with pytest.raises(Exception, match="storage is gone|unreadable"):
+        publish.run_publish(tables, ws, 31, dt.datetime(2026, 5, 4, 1))
+    monkeypatch.undo()
+    assert (ws.latest_path("compensation"), ws.latest_path("archive/id_plan=31")) == before
+    assert ws.read_slices("archive", "id_plan").count() > 0 and ws.read("audit_log").count() == 1
+
+
 def test_staging_stream_reads_csv_sheets(spark):
     tables = Tables(spark, data("sf0.001"))
     ws = Workspace.new_run(spark)
@@ -177,8 +220,7 @@ def test_staging_stream_reads_csv_sheets(spark):
     staged = tables.staging().where(F.col("qc_status_code").isNotNull())
     staged.repartition(2).write.option("header", True).csv(landing)
     staging_files.start(spark, landing, tables, ws, ws.path("ckpt"), load.LOAD_RUN, fmt="csv").awaitTermination()
-    assert len(ws.children(ws.path(staging_files.STATE_TABLE))) == 2
-    assert staging_files.current(ws, tables).count() >= tables.compensation.count()
+    assert staging_files.current(ws).count() >= tables.compensation.count()
 
 
 def test_compensation_letters_in_one_pass_match_the_single_jobs(spark):

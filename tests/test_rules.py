@@ -70,15 +70,15 @@ def test_a_failed_archive_write_changes_neither_table(spark, monkeypatch):
     tables = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     ws = Workspace.new_run(spark)
     publish.run_publish(tables, ws, 31, dt.datetime(2026, 5, 4), backup=False)
-    version, archived = ws.latest_path("compensation"), ws.read("archive").count()
+    version, archived = ws.latest_path("compensation"), ws.read_slices("archive", "id_plan").count()
 
     def fail(*args):
         raise OSError("disk full")
 
-    monkeypatch.setattr(ws, "replace_slice", fail)
+    monkeypatch.setattr(ws, "release_together", fail)
     with pytest.raises(OSError, match="disk full"):
         publish.run_publish(tables, ws, 31, dt.datetime(2026, 5, 5), backup=False)
-    assert ws.latest_path("compensation") == version and ws.read("archive").count() == archived
+    assert ws.latest_path("compensation") == version and ws.read_slices("archive", "id_plan").count() == archived
     assert ws.read("audit_log").count() == 1
 
 

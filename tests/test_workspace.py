@@ -25,10 +25,10 @@ def test_slice_replacement_clears_a_partition(spark):
     for plan in (31, 32):
         ws.replace_slice("archive", rows.where(f"id_plan = {plan}"), "id_plan", plan)
     ws.replace_slice("archive", rows.where("id_plan = 31 AND v = 1"), "id_plan", 31)
-    got = sorted((r.v, r.id_plan) for r in ws.read("archive").collect())
+    got = sorted((r.v, int(r.id_plan)) for r in ws.read_slices("archive", "id_plan").collect())
     assert got == [(1, 31), (3, 32)]
     ws.replace_slice("archive", rows.where("false"), "id_plan", 31)
-    assert sorted((r.v, r.id_plan) for r in ws.read("archive").collect()) == [(3, 32)]
+    assert sorted((r.v, int(r.id_plan)) for r in ws.read_slices("archive", "id_plan").collect()) == [(3, 32)]
 
 
 def test_release_log(spark):
