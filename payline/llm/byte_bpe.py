@@ -22,6 +22,8 @@ from payline.llm.pieces import PieceMemo, one_word
 
 # Encodings of short strings, and of pairs of tokens, that a worker keeps.
 MEMO_JOINS = 150_000
+# Characters and bytes of pieces and their ids that a worker keeps, checked after each batch.
+MEMO_BYTES = 24_000_000
 # Bytes of the longest pieces and halves whose encoding is kept.
 LONGEST_KEPT = 10
 # Tokens that a decoding leaf concatenates at once.
@@ -40,6 +42,7 @@ class TreeBpe:
         self.short: dict[bytes, Tokens] = {}
         self.pairs: dict[tuple[bytes, bytes], Tokens] = {}
         self.memo = PieceMemo(self.pattern.findall, self._compute)
+        self.kept = 0
 
     def merge(self, window: bytes) -> Tokens:
         """Encode a short string directly: merge the lowest-ranked pair everywhere until none is left."""
@@ -112,10 +115,14 @@ class TreeBpe:
             else:
                 ids = [rank(t) for piece in self.pattern.findall(s) for t in tokens(piece.encode())]
             out.append(array("I", ids).tobytes())
+        self.kept += sum(map(len, strings)) + sum(map(len, out))
         return out
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        if self.kept > MEMO_BYTES:
+            self.memo.known.clear()
+            self.kept = 0
         return map(b"".join, self.memo.values(texts))
 
     def decode(self, ids: list[int]) -> bytes:
@@ -164,3 +171,21 @@ def decode_ids(df: DataFrame, ranks: str, pattern: str, ids: str = "ids", out: s
             yield pa.array([codec.decode(array("I", b).tolist()) for b in batch.to_pylist()], pa.binary())
 
     return df.withColumn(out, decoded(F.coalesce(F.col(ids), F.lit(b""))))
+
+
+def round_trip(df: DataFrame, ranks: str, pattern: str, text: str = "text", ids: str = "ids", out: str = "decoded") -> DataFrame:
+    """Encode every whole ``text`` and decode its ids again, as :func:`encode_text` and :func:`decode_ids` do.
+
+    Both happen in one pass, so a task holds one table of ranks.
+    """
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(ranks, pattern)
+        for batch in batches:
+            encoded = list(codec.encode(batch.to_pylist()))
+            decoded = [codec.decode(array("I", b).tolist()) for b in encoded]
+            yield pa.StructArray.from_arrays([pa.array(encoded, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    made = df.withColumn("__coded", coded(F.coalesce(F.col(text), F.lit(""))))
+    return made.withColumns({ids: F.col("__coded.ids"), out: F.col("__coded.decoded")}).drop("__coded")

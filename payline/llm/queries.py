@@ -119,8 +119,7 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Checksums of every document's token ids and of what they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode_ids(byte_bpe.encode_text(documents(spark, base), ranks, SPLIT_PATTERN), ranks, SPLIT_PATTERN)
+    coded = byte_bpe.round_trip(documents(spark, base), tokenizer_file("byte_bpe_50k.tiktoken"), SPLIT_PATTERN)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

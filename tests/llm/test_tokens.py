@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from payline.llm.byte_bpe import decode_ids, encode_text
+from payline.llm.byte_bpe import decode_ids, encode_text, round_trip
 from payline.llm.packing import Piece, fill, pack_documents, powers_of_two
 from payline.llm.token_counts import SPLIT_PATTERN, count_tokens
 
@@ -41,6 +41,10 @@ def test_counts_match_the_library(docs, texts, folder):
     assert count_tokens(docs.limit(0), path).count() == 0
 
 
+def spark_order(rows, docs):
+    return docs.sparkSession.createDataFrame(rows, "doc_id long, text string, ids binary, n_tokens int, decoded binary")
+
+
 def test_encoding_matches_the_library_and_decodes_to_the_text(docs, texts, folder):
     path = os.path.join(folder, "byte_bpe_50k.tiktoken")
     with open(path, "rb") as f:
@@ -51,6 +55,7 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(docs, texts, folde
     for r in rows:
         assert list(memoryview(bytes(r.ids)).cast("I")) == library.encode_ordinary(texts[r.doc_id] or "")
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
+    assert round_trip(docs, path, SPLIT_PATTERN).exceptAll(spark_order(rows, docs)).count() == 0
 
 
 def test_packing_keeps_every_token_once_without_padding(docs, texts, folder):
