@@ -39,10 +39,18 @@ UNSEEN = 0.5
 # Shares of an entity's information content from which a term is generalised, and removed.
 GENERALISE = 0.9
 REMOVE = 0.97
-# Size of the bit maps that tell which words of the corpus may be among given terms.
-FILTER_BITS = 26
-
-# Words are runs without apostrophes, ASCII punctuation, space or control characters; A-Z count as a-z.
+# The bit map that tells which words of the corpus may be among given terms has so many bits a
+# term, within 2 ** LEAST_BITS and 2 ** MOST_BITS; it is built in chunks of 2 ** CHUNK_BITS.
+BITS_A_TERM = 256
+LEAST_BITS = 26
+MOST_BITS = 28
+CHUNK_BITS = 16
+# Different terms that a task counts before it passes its counts on.
+COUNTED_TERMS = 200_000
+# Common terms are found in one of so many parts of the corpus.
+PARTS = 16
+
+# Words are runs without apostrophes, ASCII punctuation, space or control characters; case doesn't matter.
 _SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum() and chr(c) != "_")
 _TO_WORDS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _WORD = re.compile(f"[^{re.escape(_SEPARATORS.decode())}’]+")
@@ -99,28 +107,40 @@ def near_terms(text: str, spans: list[Span]) -> Iterator[tuple[str, str]]:
         after = [m.span() for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text)][:NEAR_WORDS]
         for a, b in before + after:
             if b - a > 1 and not text[a:b].isdigit() and all(b <= s or a >= e for _, s, e in spans if s < high and e > low):
-                yield f"{kind}:{value}", text[a:b].encode().lower().decode()
+                yield f"{kind}:{value}", text[a:b].lower()
 
 
 class TermFilter:
-    """A bit map of fixed size over the hashes of terms: it knows all of them, and few other words."""
+    """A bit map over the hashes of terms: it knows all of them, and few other words.
+
+    Executors build it in chunks, so the driver handles a few thousand rows at most.
+    """
 
     def __init__(self, terms: DataFrame):
-        bit = F.shiftrightunsigned(F.crc32(F.col("term").cast("binary")), 32 - FILTER_BITS)
-        groups = terms.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 8).alias("at")).agg(F.collect_set(F.col("bit") % 8).alias("bits"))
-        wanted = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-        for row in groups.toLocalIterator():
-            wanted[row["at"]] = sum(1 << b for b in row["bits"])
-        self.shared = terms.sparkSession.sparkContext.broadcast(wanted)
+        self.bits = min(max((terms.count() * BITS_A_TERM).bit_length(), LEAST_BITS), MOST_BITS)
+        bit = F.shiftrightunsigned(F.crc32(F.col("term").cast("binary")), 32 - self.bits)
+
+        def chunk(rows: pa.Table) -> pa.Table:
+            bits = rows.column("bit").to_numpy()
+            map_ = np.zeros(1 << CHUNK_BITS, np.uint8)
+            map_[bits & (1 << CHUNK_BITS) - 1] = 1
+            return pa.table({"at": [int(bits[0]) >> CHUNK_BITS], "map": pa.array([np.packbits(map_, bitorder="little").tobytes()], pa.binary())})
+
+        chunks = terms.select(bit.cast("long").alias("bit")).groupBy(F.shiftright("bit", CHUNK_BITS)).applyInArrow(chunk, "at long, map binary")
+        wanted = np.zeros((1 << self.bits - CHUNK_BITS, 1 << CHUNK_BITS - 3), np.uint8)
+        for row in chunks.collect():
+            wanted[row["at"]] = np.frombuffer(row["map"], np.uint8)
+        self.shared = terms.sparkSession.sparkContext.broadcast(wanted.ravel())
 
     def known(self, words: list[bytes]) -> list[bytes]:
-        hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> np.uint32(32 - FILTER_BITS)
+        hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) >> np.uint32(32 - self.bits)
         bits = self.shared.value[hashes >> np.uint32(3)] >> (hashes & np.uint32(7)).astype(np.uint8) & np.uint8(1)
         return [words[i] for i in np.flatnonzero(bits)]
 
 
 def distinct_words(text: str) -> list[bytes]:
-    return list(set(text.replace("’", " ").encode().translate(_TO_WORDS).lower().split()))
+    words = set(text.replace("’", " ").encode().translate(_TO_WORDS).lower().split())
+    return list(words if text.isascii() else {w if w.isascii() else w.decode().lower().encode() for w in words})
 
 
 def word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -132,19 +152,26 @@ def word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     wanted = TermFilter(terms)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
         words_seen = 0
         for batch in batches:
-            counts: Counter[bytes] = Counter()
             for text in batch.column("text").to_pylist():
                 words = distinct_words(text)
                 counts.update(wanted.known(words))
                 words_seen += len(words)
-            yield pa.RecordBatch.from_arrays([pa.array([w.decode() for w in counts], pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+            if len(counts) > COUNTED_TERMS:
+                yield _count_rows(counts)
+                counts = Counter()
+        yield _count_rows(counts)
         yield pa.RecordBatch.from_arrays([pa.array([None], pa.string()), pa.array([words_seen])], ["term", "n"])
 
     return durable(texts.select("text").mapInArrow(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("total")))
 
 
+def _count_rows(counts: Counter[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([w.decode() for w in counts], pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+
+
 def occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Where ``terms`` stand in the column ``text``, outside pattern spans: ``row``, ``term``, ``start`` and ``end``.
 
@@ -160,7 +187,7 @@ def occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
                 if known:
                     covered = [(start, end) for _, start, end in pattern_spans(text)]
                     for m in _WORD.finditer(text):
-                        word = m[0].encode().lower()
+                        word = m[0].lower().encode()
                         if word in known and all(m.end() <= start or m.start() >= end for start, end in covered):
                             out.append((row, word.decode(), *m.span()))
             columns = zip(*out, strict=True) if out else [()] * 4
@@ -210,10 +237,17 @@ def telling_terms(marks: DataFrame, texts: DataFrame) -> DataFrame:
     sizes = pairs.groupBy("entity").agg(F.sum("both").alias("size"))
     most = [F.max(F.col("both") * F.pow("size", F.lit(share - 1))).alias(name) for name, share in (("generalise", GENERALISE), ("remove", REMOVE))]
     limits = durable(pairs.join(sizes, "entity").groupBy("term").agg(*most))
+    texts_with = F.col("total") + UNSEEN
+
+    # A term found in too many texts of one part of the corpus is in too many of all, so the whole corpus is
+    # counted without the common terms. A word and the space after it take two bytes, which bounds their number.
+    most_words = float(texts.agg(F.sum((F.octet_length("text") + 1) / 2)).first()[0] or 0)
+    part = word_counts(texts.where(F.pmod("row", F.lit(PARTS)) == 0), limits.select("term"))
+    common = part.join(limits, "term").where(texts_with > F.col("generalise") * most_words ** (1 - GENERALISE))
+    limits = durable(limits.join(common.select("term"), "term", "left_anti"))
+
     totals = word_counts(texts, limits.select("term"))
     words = float(totals.where(F.col("term").isNull()).agg(F.sum("total")).first()[0] or 0)
-
-    texts_with = F.col("total") + UNSEEN
     disclosed = limits.join(totals, "term").where(texts_with <= F.col("generalise") * words ** (1 - GENERALISE))
     disclosed = durable(disclosed.select("term", (texts_with <= F.col("remove") * words ** (1 - REMOVE)).alias("remove")))
     spans = occurrences(texts, disclosed).join(disclosed, "term")

@@ -118,6 +118,14 @@ def test_telling_terms_are_blanked_wherever_they_stand(spark):
     assert found[7] == ["Zmeskall", "ZMESKALL", "zmeskall", "zmeskall"] and found[9] == ["Zmeskall"]
 
 
+def test_capitals_with_accents_are_the_same_term(spark):
+    # Made-up person and address.
+    frame = documents_with_names(spark, {i: "Zmüller z@mail.example" for i in range(4)} | {9: "ZMÜLLER"})
+    texts = dict(frame.collect())
+    found = {r.doc_id: [texts[r.doc_id][t.start : t.end] for t in r.terms] for r in disclosure.find_personal_data(frame).collect()}
+    assert found[3] == ["Zmüller"] and found[9] == ["ZMÜLLER"]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style></head><body><nav><ul><li><a href="/a">Home</a></ul></nav>
 <div class="cookie-notice">We use cookies on this site. Please accept all of them now.</div>
 <article><h1>A &amp; B</h1><p>First <b>bold</b>er  part<br>goes on.<p>Next.<script>var t="</p>";</script></article>
