@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 
+from payline.config import require_shared_checkpoint_dir
+
 
 def durable(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the checkpoint folder that all executors share, and read it from there.
 
-    The folder is the session's ``spark.checkpoint.dir``. Only where none is
-    set, as in a local session, a new temporary folder serves.
+    The folder is the session's ``spark.checkpoint.dir``; without one this fails.
     """
-    session = df.sparkSession
-    if not session.sparkContext.getCheckpointDir():
-        folder = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-")
-        session.sparkContext.setCheckpointDir(folder)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(require_shared_checkpoint_dir(df.sparkSession))
     return df.checkpoint()
