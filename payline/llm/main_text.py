@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose text is never shown as text.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "select", "textarea", "button", "math"}
+HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "canvas", "select", "textarea", "button"}
 # Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that stand within a line of text.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+INLINE |= {"math", "mrow", "mi", "mn", "mo", "mtext", "mfrac", "msqrt", "mroot", "msup", "msub", "msubsup", "mover", "munder", "mstyle", "semantics"}
 # Elements that a new one of the same kind ends.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Elements, roles and words in class or id that mark a part of the page as content or as boilerplate.
@@ -29,12 +30,27 @@ BOILERPLATE_WORDS = re.compile(
     r"(^|[\s_-])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-?\w*|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|tags|toolbar|widget)($|[\s_-])",
     re.I,
 )
+# Compound names, and words in them that only name a kind of container.
+COMPOUND = re.compile(r"[^\s_-]+(?:[_-]+[^\s_-]+)+")
+CONTAINERS = {"area", "bar", "block", "bottom", "box", "buttons", "container", "form", "icons", "inner", "item", "items", "left", "links", "list", "panel", "posts", "right", "section", "signup", "slot", "top", "unit", "wrapper"}
 # Class names that tell how a part is laid out, such as "has-sidebar", not what it is.
 LAYOUT_WORDS = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|no|with|without)[_-]\S+", re.I)
 # Parts in which an article is a teaser or a comment, not the page's own.
 APART_TAGS = {"nav", "footer", "aside", "menu", "dialog"}
 APART_WORDS = re.compile(r"(^|[\s_-])(comments?|comment-?\w*|disqus|replies|related)($|[\s_-])", re.I)
 
+
+def marks_boilerplate(names: str, in_content: bool) -> bool:
+    """True if class names or an id mark a part as boilerplate.
+
+    One listed word in a compound name is enough, but not inside content: there "share-price" is what the text is
+    about, while the parts of "cookie-notice" or "share-buttons" are all listed.
+    """
+    if in_content:
+        names = COMPOUND.sub(lambda m: m[0] if all(w.lower() in CONTAINERS or BOILERPLATE_WORDS.fullmatch(w) for w in re.split("[_-]+", m[0])) else "", names)
+    return bool(BOILERPLATE_WORDS.search(names))
+
+
 # A tag from after its "<" or "</" on: name and attributes. Without an end it reaches the end of the page.
 TAG = re.compile(r"""([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|))*+)>""")
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?""")
@@ -149,7 +165,7 @@ class Blocks:
         names = LAYOUT_WORDS.sub("", f"{values.get('class', '')} {values.get('id', '')}")
         role = values.get("role", "").lower()
         whole = tag in ("html", "body") or tag in CONTENT_TAGS
-        named = not whole and bool(BOILERPLATE_WORDS.search(names))
+        named = not whole and marks_boilerplate(names, up.content)
         bad = tag in BOILERPLATE_TAGS and not (tag == "header" and up.content) or role in BOILERPLATE_ROLES or named
         good = tag in CONTENT_TAGS or role in ("main", "article") or bool(CONTENT_WORDS.search(names))
         form = tag == "form" and not named and role in ("", "form")
@@ -225,7 +241,8 @@ def costs(block: Block) -> tuple[int, int]:
     words = block.text.count(" ") + 1
     density = block.linked / len(block.text)
     keep = MARKED * block.content + min(words // 8, 6) + (2 if block.text[-1] in ".!?:;…\"”»" else 0)
-    drop = MARKED * 2 * block.boilerplate + round(8 * density) + (2 if words < 5 else 0) + 1
+    # A short text without links, such as a heading or a list item, goes with what is around it.
+    drop = MARKED * 2 * block.boilerplate + round(8 * density) + (3 if words < 5 and block.linked else 1 if block.linked else 0)
     return keep, drop
 
 

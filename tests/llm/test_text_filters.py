@@ -156,6 +156,19 @@ def test_main_text_without_an_article_in_a_form_or_layout():
     assert main_text(f"<body><article><p>{text}</p></article><div class=comments><article><p>{text}</p></article></div>") == text
 
 
+def test_headings_and_short_items_stay_with_their_paragraphs():
+    one = "This page has one long paragraph of plain text, which no article or main element holds, and it ends here."
+    menu = "<ul><li><a href=/>Home</a><li><a href=/b>News</a></ul>"
+    page = f"<body><nav>{menu}</nav><div><h1>Bread at home</h1><p>{one}</p><ul><li>flour<li>water<li>salt</ul><p>{one}</p></div><footer>About us</footer>"
+    assert main_text(page) == f"Bread at home {one} flour water salt {one}"
+
+
+def test_names_inside_an_article_count_as_a_whole():
+    parts = [f"<{tag}>This part of the article is about {name}.</{tag.split()[0]}>" for tag, name in (("p class=share-price", "prices"), ("section id=social-policy", "policy"), ("div class=banner-year", "years"))]
+    page = f"<body><article><p>It begins.</p>{''.join(parts)}<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.</p><div class=cookie-notice>We use cookies.</div></article>"
+    assert main_text(page) == "It begins. This part of the article is about prices. This part of the article is about policy. This part of the article is about years. So a=2 holds."
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_cuts_are_minimal(seed):
     rng = np.random.default_rng(seed)
