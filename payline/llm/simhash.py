@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and an index of their one-bit neighbourhoods."""
+"""Near-duplicate documents by SimHash fingerprints and an index with a table for each half of them."""
 
 from __future__ import annotations
 
@@ -15,9 +15,12 @@ from payline.llm.components import connected_components
 from payline.llm.durable import durable
 
 BITS = 64
-SEGMENTS = 4
-# Fingerprints link at this many differing bits or fewer: two balls of radius 1 then share a member.
+HALF = BITS // 2
+# Fingerprints link at this many differing bits or fewer. Two of them then differ by at most one bit
+# in their low halves, or their high halves are equal.
 MAX_DISTANCE = 2
+# Most fingerprints that a table entry compares with each of its visitors one by one.
+CROWD = 32
 
 
 def simhash(text: str, shingle_words: int) -> int:
@@ -54,31 +57,60 @@ def hex_digits(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
 
 
+def _bits(count: int) -> list[Column]:
+    """Nothing and each single bit of ``count``: what turns a value into the members of its Hamming ball of radius 1."""
+    return [F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(count))]
+
+
+def _crowd_links(crowd: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all of ``crowd`` that lie within ``MAX_DISTANCE``, in linear space.
+
+    Both halves address an entry here: each fingerprint enters once for every
+    member of the ball of radius 1 around it. Two within two bits share an
+    entry, and an entry holds at most 65, all within two bits of each other,
+    so linking them to the least one loses no connection. An entry keeps them
+    as a bit mask, which Spark combines before the shuffle.
+    """
+    entries = crowd.select("fingerprint", F.explode(F.array(*_bits(BITS))).alias("flip")).select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("entry"), "flip")
+    matches = entries.groupBy("entry").agg(F.bit_or("flip").alias("flips"), F.max(F.col("flip") == 0).alias("own"))
+    matches = matches.where(F.bit_count("flips") + F.col("own").cast("int") > 1)
+    present = F.filter(F.array(*_bits(BITS)), lambda m: (m.bitwiseAND(F.col("flips")) != 0) | ((m == 0) & F.col("own")))
+    members = F.transform(present, lambda m: F.col("entry").bitwiseXOR(m))
+    return matches.select(members.alias("members")).select(F.explode("members").alias("a"), F.array_min("members").alias("b")).where("a != b")
+
+
+def fingerprint_links(distinct: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect the distinct fingerprints within ``MAX_DISTANCE`` bits of each other.
+
+    Two tables index every fingerprint under its low and its high half. Each
+    then visits the entries of the ball of radius 1 around its low half and
+    the entry of its high half, and is compared in full with what it finds.
+    Near copies can crowd an entry; those that live in or visit one with more
+    than ``CROWD`` are linked by both halves at once, so their number never
+    enters squared.
+    """
+    low = F.col("fingerprint").bitwiseAND(F.lit((1 << HALF) - 1))
+    high = F.shiftrightunsigned("fingerprint", HALF) + F.lit(1 << HALF)
+    residents = distinct.select(F.col("fingerprint").alias("a"), F.explode(F.array(low, high)).alias("entry"))
+    visited = F.array(*(low.bitwiseXOR(bit) for bit in _bits(HALF)), high)
+    visitors = distinct.select(F.col("fingerprint").alias("b"), F.explode(visited).alias("entry"))
+    crowded = durable(residents.groupBy("entry").count().where(F.col("count") > CROWD).select("entry"))
+    close = (F.col("b") < F.col("a")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE)
+    found = residents.join(crowded, "entry", "left_anti").join(visitors, "entry").where(close).select("a", "b")
+    crowd = visitors.join(crowded, "entry", "left_semi").select(F.col("b").alias("fingerprint")).distinct()
+    return found.union(_crowd_links(crowd))
+
+
 def link_fingerprints(df: DataFrame, fingerprint: str = "fingerprint") -> DataFrame:
     """Map each distinct fingerprint to the least one it reaches over links of at most ``MAX_DISTANCE`` bits.
 
     Returns (``fingerprint``, ``root``), one row per distinct fingerprint.
-    Each fingerprint enters an index once for every member of the Hamming ball
-    of radius 1 around it. The whole fingerprint is the index key, so an entry
-    matches at most 65 fingerprints, however many near copies there are, and
-    all of them are within ``MAX_DISTANCE`` of each other; full distances are
-    still verified. An entry keeps its matches as one
-    bit mask, which Spark combines before the shuffle. Linking every match to
-    the least one loses no connection.
     """
     distinct = df.select(F.col(fingerprint).alias("fingerprint")).distinct()
-    # Each row grows to 65 below, so the rows are spread over all partitions first.
-    distinct = distinct.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
-    width = BITS // SEGMENTS
-    flips = [(segment * width + bit) for segment in range(SEGMENTS) for bit in range(width)]
-    masks = F.array(F.lit(0).cast("long"), *(F.shiftleft(F.lit(1).cast("long"), bit) for bit in flips))
-    entries = distinct.select("fingerprint", F.explode(masks).alias("flip")).select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("entry"), "flip")
-    matches = entries.groupBy("entry").agg(F.bit_or("flip").alias("flips"), F.max(F.col("flip") == 0).alias("own"))
-    matches = matches.where(F.bit_count("flips") + F.col("own").cast("int") > 1)
-    members = F.filter(F.transform(masks, lambda m: F.when((m.bitwiseAND(F.col("flips")) != 0) | ((m == 0) & F.col("own")), F.col("entry").bitwiseXOR(m))), lambda m: m.isNotNull())
-    links = matches.select(members.alias("members")).select(F.explode("members").alias("a"), F.array_min("members").alias("b"))
-    links = links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE))
-    roots = connected_components(links, "a", "b").withColumnRenamed("node", "fingerprint")
+    # Each row grows to many in the index, so the rows are spread over all partitions first.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = durable(distinct.repartition(partitions, F.xxhash64("fingerprint")))
+    roots = connected_components(fingerprint_links(distinct), "a", "b").withColumnRenamed("node", "fingerprint")
     return distinct.join(roots, "fingerprint", "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
 
 
@@ -109,7 +141,8 @@ def one_per_group(df: DataFrame, shingle_words: int = 3, key: str = "doc_id", te
     marks = durable(marks.select("id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"), "fingerprint"))
     first = marks.groupBy("fingerprint").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "content")).alias("least"))
     kept = link_fingerprints(marks).join(first, "fingerprint").groupBy("root").agg(F.min("least").alias("least"))
-    kept = kept.select(F.col("least.id").alias("__id"), F.col("least.content").alias("__content"))
-    marked = df.withColumn("__content_of_row", content)
-    same = marked[key].eqNullSafe(kept["__id"]) & (marked["__content_of_row"] == kept["__content"])
-    return marked.join(kept, same, "left_semi").dropDuplicates([key, "__content_of_row"]).drop("__content_of_row")
+    # Both steps below use the same two columns, so whole texts are shuffled once at most.
+    row = ["__id_of_row", "__content_of_row"]
+    kept = kept.select(F.xxhash64("least.last", "least.id").alias(row[0]), F.col("least.content").alias(row[1]))
+    marked = df.withColumn(row[0], F.xxhash64(F.col(key).isNull(), F.col(key))).withColumn(row[1], content)
+    return marked.join(kept, row, "left_semi").dropDuplicates(row).drop(*row)

@@ -13,7 +13,7 @@ from payline.llm.components import connected_components
 from payline.llm.neighbours import nearest
 from payline.llm.prefix_hashes import PrefixHash, edit, fingerprint_with_next, likeness
 from payline.llm.sharding import assign_shards, sized
-from payline.llm.simhash import link_fingerprints, near_duplicates, one_per_group, simhash
+from payline.llm.simhash import fingerprint_links, link_fingerprints, near_duplicates, one_per_group, simhash
 
 
 def words(rng, n):
@@ -69,6 +69,18 @@ def test_links_find_every_close_fingerprint(spark):
     assert len({(group[i], roots[v]) for i, v in enumerate(values)}) == len(set(group)) == len(set(roots.values()))
 
 
+def test_crowds_of_near_copies_are_linked_without_all_pairs(spark):
+    near = [sum(1 << b for b in bits) for high in range(32, 64) for bits in ([high], [high, 3], [high, 40 if high != 40 else 41])]
+    near += [(1 << 20) | (a << 32) for a in range(600)]
+    near = sorted({v - (1 << 64) if v >> 63 else v for v in near})
+    frame = spark.createDataFrame([(v,) for v in near], "fingerprint long")
+    links = {(r.a, r.b) for r in fingerprint_links(frame).collect()}
+    assert all(0 < ((a ^ b) & (1 << 64) - 1).bit_count() <= 2 for a, b in links) and len(links) < 70 * len(near)
+    group = least_reachable([v & (1 << 64) - 1 for v in near])
+    roots = {r.fingerprint: r.root for r in link_fingerprints(frame).collect()}
+    assert len({(group[i], roots[v]) for i, v in enumerate(near)}) == len(set(group)) == len(set(roots.values()))
+
+
 def test_near_duplicate_groups(docs, rows):
     prints = [simhash(t or "", 3) & (1 << 64) - 1 for _, t in rows]
     least = defaultdict(lambda: math.inf)
