@@ -7,6 +7,7 @@ a binary search finds the longest common extension from two places.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 from functools import cached_property
@@ -21,14 +22,15 @@ from pyspark.sql import functions as F
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASE = 1_000_003
 
-# Most characters of the spans that a fingerprint samples, and how many of their hashes it keeps.
-SPAN = 16
-SKETCH = 64
+# Characters of the spans that every fingerprint samples, and how many of their hashes it keeps.
+SPANS = {1: 8, 2: 32, 4: 64, 16: 64}
+# Digits of a fingerprint before its sketches: length and hash of the whole text.
+HEAD = 24
 
 
 def span_length(size: int) -> int:
-    """Characters of the spans to sample in a text of ``size``: short enough for many to fit into half of it."""
-    return min(SPAN, max(size // 8, 2 if size > 4 else 1))
+    """The spans to compare a text of ``size`` by: short enough for many to fit into half of it."""
+    return max(length for length in SPANS if length == 1 or (length == 2 and size > 4) or 8 * length <= size)
 
 
 class Powers:
@@ -56,7 +58,6 @@ class PrefixHash:
     def __init__(self, text: str):
         self.codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
         self.size = self.codes.size
-        self.sketches: dict[int, np.ndarray] = {}
 
     def _prefix(self, k: int) -> np.ndarray:
         powers = POWERS[k]
@@ -85,40 +86,39 @@ class PrefixHash:
         return low
 
     def sketch(self, length: int) -> np.ndarray:
-        """The least distinct hashes of all spans of ``length`` characters."""
-        if length not in self.sketches:
-            self.sketches[length] = self._sketch(length)
-        return self.sketches[length]
-
-    def _sketch(self, length: int) -> np.ndarray:
+        """The least distinct hashes of all spans of ``length`` characters, as many as ``SPANS`` says."""
         if self.size < length:
             return np.zeros(0, np.uint32)
+        keep = SPANS[length]
         prime = np.uint64(PRIMES[0])
         h = self.prefixes[0]
         spans = (h[length:] - h[:-length]) % prime * POWERS[0].down[: self.size - length + 1] % prime
         mixed = (spans * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
-        if mixed.size > 16 * SKETCH:
-            few = np.unique(mixed[mixed <= np.partition(mixed, 4 * SKETCH)[4 * SKETCH]])
-            if few.size >= SKETCH:
-                return few[:SKETCH]
-        return np.unique(mixed)[:SKETCH]
+        if mixed.size > 16 * keep:
+            few = np.unique(mixed[mixed <= np.partition(mixed, 4 * keep)[4 * keep]])
+            if few.size >= keep:
+                return few[:keep]
+        return np.unique(mixed)[:keep]
 
-    @property
+    @cached_property
     def fingerprint(self) -> str:
-        """Length and hash of the whole text, then the sketch for that length, in hexadecimal digits."""
-        return f"{self.size:08x}{''.join(f'{h:08x}' for h in self.span(0, self.size))}{self.sketch(span_length(self.size)).astype('>u4').tobytes().hex()}"
+        """Length and hash of the whole text in hexadecimal digits, then a sketch for each of ``SPANS`` in base 64."""
+        whole = f"{self.size:08x}{''.join(f'{h:08x}' for h in self.span(0, self.size))}"
+        return ".".join([whole, *(base64.b64encode(self.sketch(length).astype("<u4").tobytes()).decode() for length in SPANS)])
 
 
-def likeness(a: PrefixHash, b: PrefixHash) -> float:
-    """Share of spans that two texts have in common (0 to 1), estimated from their sketches; 1 for two empty texts.
+def likeness(a: str, b: str) -> float:
+    """Share of spans that two texts have in common (0 to 1), estimated from their fingerprints alone; 1 for equal texts.
 
     The shorter text sets the length of the spans for both.
     """
-    if not a.size or not b.size:
-        return float(a.size == b.size)
-    length = span_length(min(a.size, b.size))
-    one, two = a.sketch(length), b.sketch(length)
-    least = np.union1d(one, two)[:SKETCH]
+    if a[:HEAD] == b[:HEAD]:
+        return 1.0
+    size = min(int(a[:8], 16), int(b[:8], 16))
+    length = span_length(size)
+    place = list(SPANS).index(length) + 1
+    one, two = (np.frombuffer(base64.b64decode(x.split(".")[place]), "<u4") for x in (a, b))
+    least = np.union1d(one, two)[: SPANS[length]]
     shared = np.isin(least, np.intersect1d(one, two, assume_unique=True), assume_unique=True).sum()
     return float(2 * shared / (least.size + shared))
 
@@ -179,7 +179,7 @@ def fingerprint_with_next(df: DataFrame, key: str = "doc_id", text: str = "text"
             changed = edit(text, following)
             edited = PrefixHash(changed)
             digest = hashlib.sha256(changed.encode()).hexdigest()
-            return key, own.size, digest, own.fingerprint, edited.fingerprint, likeness(own, edited), likeness(own, other), own.common_extension(edited)
+            return key, own.size, digest, own.fingerprint, edited.fingerprint, likeness(own.fingerprint, edited.fingerprint), likeness(own.fingerprint, other.fingerprint), own.common_extension(edited)
 
         for batch in batches:
             for key, text, part, guest in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "part", "guest")), strict=True):

@@ -11,7 +11,7 @@ import xxhash
 
 from payline.llm.components import connected_components
 from payline.llm.neighbours import nearest
-from payline.llm.prefix_hashes import PrefixHash, edit, fingerprint_with_next, likeness
+from payline.llm.prefix_hashes import PrefixHash, edit, fingerprint_with_next, likeness, span_length
 from payline.llm.sharding import assign_shards, sized
 from payline.llm.simhash import fingerprint_links, link_fingerprints, near_duplicates, one_per_group, simhash
 
@@ -33,6 +33,10 @@ def docs(spark, rows):
     return spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, fingerprint int, root string").repartition(4)
 
 
+def alike(a, b):
+    return likeness(PrefixHash(a).fingerprint, PrefixHash(b).fingerprint)
+
+
 def least_reachable(values):
     """Least index that each value reaches over links of two bits or fewer."""
     group = list(range(len(values)))
@@ -122,17 +126,28 @@ def test_span_hashes_and_common_extensions():
     assert a.span(2, 11) == b.span(0, 11) and a.span(2, 12) != b.span(0, 12)
     assert a.common_extension(b, 2, 0) == 11 and a.common_extension(a) == a.size and b.common_extension(PrefixHash("")) == 0
     text = "".join(map(chr, np.random.default_rng(1).integers(97, 123, 5000)))
-    same, half, other = PrefixHash(text), PrefixHash(text[:2500] + "!" * 2500), PrefixHash(text[::-1])
+    same, half = PrefixHash(text), PrefixHash(text[:2500] + "!" * 2500)
     assert same.fingerprint == PrefixHash(text).fingerprint != half.fingerprint
-    assert likeness(same, PrefixHash(text)) == 1.0 > likeness(same, half) > 0.4 > 0.1 > likeness(same, other)
-    assert likeness(PrefixHash(""), PrefixHash("")) == 1.0 and likeness(PrefixHash(""), same) == 0.0
+    assert alike(text, text) == 1.0 > alike(text, text[:2500] + "!" * 2500) > 0.4 > 0.1 > alike(text, text[::-1])
+    assert alike("", "") == 1.0 and alike("", text) == 0.0
 
 
 @pytest.mark.parametrize("text", ["ab", "abcde", "quick brown foxes ju", "sphinx of black quartz, judge my vow"])
 def test_half_of_a_short_text_counts(text):
-    own, other = PrefixHash(text), PrefixHash("0123456789" * 5)
-    assert 0.3 < likeness(own, PrefixHash(edit(text, "0123456789" * 5))) < 0.7
-    assert likeness(own, other) == 0.0 and likeness(own, PrefixHash(text)) == 1.0
+    other = "0123456789" * 5
+    assert 0.3 < alike(text, edit(text, other)) < 0.7
+    assert alike(text, other) == 0.0 and alike(text, text) == 1.0
+
+
+def test_likeness_is_near_the_exact_share_of_common_spans():
+    rng = random.Random(8)
+    for size, other_size in [(6, 9), (20, 31), (57, 162), (120, 100), (127, 3000), (400, 500), (3000, 2500)]:
+        for kept in (0.0, 0.3, 0.8):
+            a = words(rng, size // 5 + 1)[:size]
+            b = (a[: int(kept * size)] + words(rng, other_size // 5 + 1))[:other_size]
+            n = span_length(min(len(a), len(b)))
+            one, two = ({t[i : i + n] for i in range(len(t) - n + 1)} for t in (a, b))
+            assert abs(alike(a, b) - 2 * len(one & two) / (len(one) + len(two))) < 0.25
 
 
 def test_fingerprints_meet_the_next_document(docs, rows):
@@ -144,7 +159,7 @@ def test_fingerprints_meet_the_next_document(docs, rows):
     for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
         assert out[i].edited_sha256 == hashlib.sha256(edit(text, following).encode()).hexdigest()
         assert out[i].n_chars == len(text) and 0 <= out[i].near_edited <= 1
-        assert out[i].near_next == likeness(PrefixHash(text), PrefixHash(following))
+        assert out[i].near_next == likeness(out[i].fingerprint, PrefixHash(following).fingerprint)
     assert fingerprint_with_next(docs).count() == len(rows)
     assert fingerprint_with_next(docs.limit(0)).count() == 0
     single = fingerprint_with_next(frame.where("doc_id = 5")).collect()
