@@ -14,8 +14,9 @@ MEASURES = ["size", "tokens", "rows"]
 WEIGHTS = np.array([100.0, 1.0, 1.0])
 # Bundles for the documents of each power-of-two size class.
 BUNDLES = 256
-# A group of equal texts above this share of a shard, in any measure, is split.
-SPLIT_SHARE = 0.5
+# A group of equal texts above this share of a shard, in any measure, is packed as an item of its own, and one that
+# no shard can hold as parts of about this share.
+LARGE_SHARE = 0.125
 # Rows of a shard numbered together, about.
 NUMBERED_ROWS = 100_000
 
@@ -40,8 +41,8 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", group: str =
     """Add ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard) to sized documents.
 
     ``df`` has ``key``, ``group`` (long; equal for equal texts), ``size`` and
-    ``tokens``. Rows of a group stay together, unless the group would fill
-    over half a shard; its rows are then dealt out by their key. Small groups
+    ``tokens``. Rows of a group stay together, unless the group is larger than
+    a shard; its rows are then dealt out by their key. Small groups
     are first bundled by size class and hash, so the packing sees a bounded
     number of items whatever the number of documents; only their sums reach
     the driver. Null keys and repeated rows are rows like any other; an empty
@@ -52,9 +53,10 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", group: str =
     total = rows.agg(*(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MEASURES)).first()
     fair = [max(total[m], 1) / shards for m in MEASURES]
     share = F.greatest(*(F.col(m) / F.lit(f) for m, f in zip(MEASURES, fair, strict=True)))
-    # At most len(MEASURES) * shards / SPLIT_SHARE groups can be this large.
-    large = rows.groupBy(group).agg(*(F.sum(m).alias(m) for m in MEASURES)).where(share > SPLIT_SHARE)
-    large = spark.createDataFrame([(r[0], r[1]) for r in large.select(group, F.ceil(share / F.lit(SPLIT_SHARE / 4))).collect()], f"{group} long, parts long")
+    # At most len(MEASURES) * shards / LARGE_SHARE groups can be this large.
+    large = rows.groupBy(group).agg(*(F.sum(m).alias(m) for m in MEASURES)).where(share > LARGE_SHARE)
+    parts = F.when(share > 1, F.ceil(share / F.lit(LARGE_SHARE))).otherwise(1)
+    large = spark.createDataFrame([(r[0], r[1]) for r in large.select(group, parts).collect()], f"{group} long, parts long")
     bundled = rows.join(F.broadcast(large), group, "left").select(
         *df.columns,
         "rows",

@@ -107,6 +107,8 @@ def test_components_of_a_long_path(spark):
 def test_shards_are_balanced_gapless_and_keep_groups(spark):
     rng = random.Random(2)
     texts = [words(rng, rng.randint(5, 80)) for _ in range(1500)] + ["one text that a third of all rows have " * 3] * 750 + [None, ""]
+    # Fills three quarters of a shard, so it needn't be split.
+    texts += [words(rng, 40)] * 200
     frame = spark.createDataFrame([(i, t, len(t or "") // 4) for i, t in enumerate(texts)], "doc_id long, text string, n int")
     out = assign_shards(sized(frame, "n", 16), 8).collect()
     assert len(out) == len(texts)
