@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from payline.operators.history import latest_version
 from payline.plans import load, maintenance, publish, reports
+from payline.sinks import buckets
 from payline.sinks.workspace import Workspace
 from payline.sources.tables import Tables
 from payline.streaming import history_current, staging_files
@@ -170,6 +171,18 @@ def test_buckets_without_lines_keep_their_files(spark):
     assert changed == sorted(pay.numbers(tables.payees.where(F.col("id_payee") == who.id_payee)))
 
 
+def test_small_pay_table_has_few_buckets_and_a_restart_keeps_their_number(spark, monkeypatch):
+    tables, ws = Tables(spark, data("sf0.001")), Workspace.new_run(spark)
+    landing = ws.path("landing")
+    for upload, most in (92001, buckets.MOST_BUCKETS), (92002, 4):
+        monkeypatch.setattr(buckets, "MOST_BUCKETS", most)
+        tables.upload_lines.where(F.col("file_processing_id") == upload).write.mode("append").parquet(landing)
+        staging_files.start(spark, landing, tables, ws, ws.path("ckpt"), load.LOAD_RUN).awaitTermination()
+        pay = staging_files.pay_table(ws)
+        state = pay.state(pay.states()[-1])
+        assert len(state) <= buckets.FEWEST_BUCKETS and {b.of for b in state} == {buckets.FEWEST_BUCKETS}
+
+
 def test_failed_publish_logs_and_keeps_both_tables(spark):
     tables = Tables(spark, data("sf0.01"))
     ws = Workspace.new_run(spark)
