@@ -116,6 +116,17 @@ def test_neighbours_match_one_window_per_group(spark, rows):
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, found.collect()), key=str)
 
 
+def test_large_groups_close_like_small_ones(spark, monkeypatch):
+    from payline.operators import ordering
+
+    days = [BASE + dt.timedelta(days=d) for d in (0, 0, 3, 3, 3, 9)]
+    rows = [comp_row(i + 1, payee, kind, day, None) for i, (payee, kind, day) in enumerate((p, k, d) for p in (1, 2) for k in ("2070", "2020", "9999") for d in days)]
+    for largest in (ordering.LARGEST_GROUP, 1):
+        monkeypatch.setattr(ordering, "LARGEST_GROUP", largest)
+        closed = timelines.close_end_dates(compensation(spark, rows), payroll_types(spark))
+        assert key(spark_rows(closed)) == key(brute_close(rows))
+
+
 def test_one_payee_with_most_rows(spark):
     import time
 
