@@ -20,6 +20,8 @@ from payline.llm.integer_vectors import as_matrix, finite, first_rows, scaled
 
 # Partitions that the members of one entry are spread over, so that no task holds a popular entry alone.
 SALTS = 256
+# Parts for which a further task is worth starting.
+TASK_PARTS = 200_000
 OWNER = ["position", "entry", "salt"]
 MEMBER = "position int, entry int, salt int, part binary"
 # Parts compared with a codebook at once.
@@ -128,12 +130,14 @@ def fit_codebooks(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     books = seeds.reshape(len(seeds), positions, -1).transpose(1, 0, 2).copy()
     salt = F.pmod(F.xxhash64(key), F.lit(SALTS)).cast("int")
     members = settle(rows.select(salt.alias("salt"), F.col(vector).alias("vector")), books)
+    tasks = max(members.count() // TASK_PARTS, df.sparkSession.sparkContext.defaultParallelism)
+    members = members.coalesce(tasks)
     for left in reversed(range(rounds)):
         before, books = books, updated_books(members, books)
         if (before == books).all():
             break
         if left:
-            members = migrate(members, books)
+            members = migrate(members, books).coalesce(tasks)
     return books
 
 

@@ -92,3 +92,17 @@ def test_few_vectors_and_none(spark, rows):
         assert [r.error for r in coded.collect()] == [0] * n and set(coded.columns) == {*some.columns, "error"}
     with pytest.raises(ValueError, match="can't be cut"):
         part_codes.fit_codebooks(frame, positions=7)
+
+
+def test_fitting_codebooks_needs_no_more_tasks_each_round(spark, monkeypatch):
+    from payline.llm import part_codes
+
+    tasks, update = [], part_codes.updated_books
+    monkeypatch.setattr(part_codes, "updated_books", lambda members, books: tasks.append(members.rdd.getNumPartitions()) or update(members, books))
+    rows = spark.range(300).selectExpr("id as vec_id", "transform(sequence(1, 16), i -> cast(sin(id * i) as float)) as embedding")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        part_codes.fit_codebooks(rows, rounds=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) == 4 and max(tasks) <= spark.sparkContext.defaultParallelism
