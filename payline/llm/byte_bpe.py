@@ -9,6 +9,7 @@ neighbours.
 from __future__ import annotations
 
 import base64
+import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,33 +21,58 @@ from pyspark.sql import functions as F
 
 from payline.llm.pieces import PieceMemo, one_word
 
-# Encodings of short strings, and of pairs of tokens, that a worker keeps.
+# Encodings of short strings, of pairs of tokens and of pieces beside punctuation that a worker keeps of each kind.
 MEMO_JOINS = 150_000
-# Characters and bytes of pieces and their ids that a worker keeps, checked after each batch.
-MEMO_BYTES = 24_000_000
-# Bytes of the longest pieces and halves whose encoding is kept.
-LONGEST_KEPT = 10
+# Characters of pieces and their ids that a worker keeps, checked after each batch.
+MEMO_CHARS = 12_000_000
+# Bytes of the longest halves whose encoding is kept.
+LONGEST_KEPT = 8
+# Bytes from which a merge replaces all occurrences of a pair at once.
+LONG_WINDOW = 64
 # Tokens that a decoding leaf concatenates at once.
 DECODE_LEAF = 4096
 
-Tokens = tuple[bytes, ...]
+_NONE = sys.maxsize
 
 
 class TreeBpe:
-    """Encoder and decoder for one table of ranks (token bytes to id, lower merges first)."""
+    """Encoder and decoder for one table of ranks (token bytes to id, lower merges first).
+
+    Ids in work are strings with one character for each id. Such strings are
+    quick to join, cut and look up, and the many that the memos hold cost the
+    garbage collector nothing. UTF-32 turns them into 4 bytes an id.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.ranks = ranks
         self.bytes_of = {i: token for token, i in ranks.items()}
         self.pattern = regex.compile(pattern)
-        self.short: dict[bytes, Tokens] = {}
-        self.pairs: dict[tuple[bytes, bytes], Tokens] = {}
+        self.short: dict[bytes, str] = {}
+        self.pairs: dict[str, str] = {}
+        self.pieces: dict[str, str] = {}
         self.memo = PieceMemo(self.pattern.findall, self._compute)
         self.kept = 0
 
-    def merge(self, window: bytes) -> Tokens:
-        """Encode a short string directly: merge the lowest-ranked pair everywhere until none is left."""
+    def merge(self, window: bytes) -> str:
+        """Encode a short string directly: merge the lowest-ranked pair until none is left."""
         parts = [window[i : i + 1] for i in range(len(window))]
+        if len(window) >= LONG_WINDOW:
+            parts = self._merge_everywhere(parts)
+        else:
+            rank = self.ranks.get
+            order = [rank(window[i : i + 2], _NONE) for i in range(len(window) - 1)]
+            while order and (best := min(order)) != _NONE:
+                i = order.index(best)
+                parts[i] = token = self.bytes_of[best]
+                del parts[i + 1], order[i]
+                if i:
+                    order[i - 1] = rank(parts[i - 1] + token, _NONE)
+                if i < len(order):
+                    order[i] = rank(token + parts[i + 1], _NONE)
+        return "".join([chr(self.ranks[p]) for p in parts])
+
+    def _merge_everywhere(self, parts: list[bytes]) -> list[bytes]:
+        """Merge all occurrences of the lowest-ranked pair at once, which suits long repetitive strings."""
         ranks = self.ranks
         while len(parts) > 1:
             best = min((r for a, b in zip(parts, parts[1:]) if (r := ranks.get(a + b)) is not None), default=None)
@@ -61,18 +87,18 @@ class TreeBpe:
                     out.append(parts[i])
                     i += 1
             parts = out
-        return tuple(parts)
+        return parts
 
-    def pair(self, a: bytes, b: bytes) -> Tokens:
+    def pair(self, two: str) -> str:
         """The encoding of two tokens' joined bytes; they can stand side by side if it is the two themselves."""
-        found = self.pairs.get((a, b))
+        found = self.pairs.get(two)
         if found is None:
             if len(self.pairs) > MEMO_JOINS:
                 self.pairs.clear()
-            found = self.pairs[a, b] = self.merge(a + b)
+            found = self.pairs[two] = self.merge(self._bytes(two))
         return found
 
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
+    def join(self, left: str, right: str) -> str:
         """The encoding of the joined string.
 
         A sequence of tokens is the encoding of its bytes exactly if every
@@ -83,47 +109,61 @@ class TreeBpe:
         if not left or not right:
             return left or right
         i = j = 1
-        middle = self.pair(left[-1], right[0])
-        if middle[0] == left[-1]:
+        edge = left[-1] + right[0]
+        middle = self.pair(edge)
+        if middle == edge:
             return left + right
         while True:
-            left_fits = i == len(left) or self.pair(left[-i - 1], middle[0]) == (left[-i - 1], middle[0])
-            right_fits = j == len(right) or self.pair(middle[-1], right[j]) == (middle[-1], right[j])
+            left_fits = i == len(left) or self.pair(edge := left[-i - 1] + middle[0]) == edge
+            right_fits = j == len(right) or self.pair(edge := middle[-1] + right[j]) == edge
             if left_fits and right_fits:
                 return left[: len(left) - i] + middle + right[j:]
             i = i if left_fits else min(2 * i, len(left))
             j = j if right_fits else min(2 * j, len(right))
-            middle = self.merge(b"".join(left[len(left) - i :] + right[:j]))
+            middle = self.merge(self._bytes(left[len(left) - i :] + right[:j]))
 
-    def tokens(self, piece: bytes) -> Tokens:
+    def tokens(self, piece: bytes) -> str:
         """Encode one piece: halves first, then their join."""
         found = self.short.get(piece)
         if found is None:
+            rank = self.ranks.get(piece)
+            if rank is not None:
+                return chr(rank)
             half = len(piece) // 2
-            found = (piece,) if piece in self.ranks else self.join(self.tokens(piece[:half]), self.tokens(piece[half:])) if half else ()
-            if half <= LONGEST_KEPT // 2:
+            found = self.join(self.tokens(piece[:half]), self.tokens(piece[half:])) if half else ""
+            if len(piece) <= LONGEST_KEPT:
                 if len(self.short) > MEMO_JOINS:
                     self.short.clear()
                 self.short[piece] = found
         return found
 
-    def _compute(self, strings: list[str]) -> list[bytes]:
-        rank, tokens, out = self.ranks.__getitem__, self.tokens, []
+    def _compute(self, strings: list[str]) -> list[str]:
+        if len(self.pieces) > MEMO_JOINS:
+            self.pieces.clear()
+        tokens, known, out = self.tokens, self.pieces, []
         for s in strings:
             if one_word(s):
-                ids = list(map(rank, tokens(s.encode())))
+                ids = known.get(s) or tokens(s.encode())
             else:
-                ids = [rank(t) for piece in self.pattern.findall(s) for t in tokens(piece.encode())]
-            out.append(array("I", ids).tobytes())
+                pieces = self.pattern.findall(s)
+                for piece in pieces:
+                    if piece not in known:
+                        known[piece] = tokens(piece.encode())
+                ids = "".join([known[piece] for piece in pieces])
+            out.append(ids)
         self.kept += sum(map(len, strings)) + sum(map(len, out))
         return out
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if self.kept > MEMO_BYTES:
+        if self.kept > MEMO_CHARS:
             self.memo.known.clear()
             self.kept = 0
-        return map(b"".join, self.memo.values(texts))
+        for ids in self.memo.values(texts):
+            yield "".join(ids).encode("utf-32-le", "surrogatepass")
+
+    def _bytes(self, ids: str) -> bytes:
+        return b"".join([self.bytes_of[ord(i)] for i in ids])
 
     def decode(self, ids: list[int]) -> bytes:
         """Bytes of the ids: those of each half, concatenated."""
@@ -143,7 +183,8 @@ def encode_text(df: DataFrame, ranks: str, pattern: str, text: str = "text", out
     """Add the token ids of every whole ``text`` as the binary column ``out`` (little-endian, 4 bytes an id).
 
     ``ranks`` is the path, on every machine, of a file of base64 tokens and
-    ranks; ``pattern`` cuts texts into pieces that are encoded separately.
+    ranks (below 1,114,112); ``pattern`` cuts texts into pieces that are
+    encoded separately.
     Strings of special tokens are ordinary text. A null text counts as empty
     and has no ids. A column already named ``out`` is replaced; repeated rows
     stay; no row moves between machines.

@@ -1,15 +1,17 @@
 """Token counts, encodings and packing, compared with the tokenizer libraries themselves."""
 
 import base64
+import gc
 import os
 import random
-from collections import defaultdict
+from array import array
+from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from payline.llm.byte_bpe import decode_ids, encode_text, round_trip
+from payline.llm.byte_bpe import TreeBpe, decode_ids, encode_text, round_trip
 from payline.llm.packing import Piece, fill, pack_documents, powers_of_two
 from payline.llm.token_counts import SPLIT_PATTERN, count_tokens
 
@@ -58,6 +60,25 @@ def test_encoding_matches_the_library_and_decodes_to_the_text(docs, texts, folde
     assert round_trip(docs, path, SPLIT_PATTERN).exceptAll(spark_order(rows, docs)).count() == 0
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows(folder):
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+        codec = TreeBpe({base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}, SPLIT_PATTERN)
+    encoded, tokens = Counter(), codec.tokens
+    codec.tokens = lambda piece: encoded.update([piece]) or tokens(piece)
+    list(codec.encode(["an overcomplicatedness, overcomplicatedness. overcomplicatedness;\nan"]))
+    assert encoded[b" overcomplicatedness"] == 1
+    kept = [x for memo in (codec.short, codec.pairs) for entry in memo.items() for x in entry]
+    assert kept and not any(map(gc.is_tracked, kept))
+
+
+def test_ids_in_the_surrogate_range_are_kept():
+    ranks = {bytes([b]): 0xD7F0 + b for b in range(256)} | {b"ab": 0xDC00, b"abab": 0x10FFFF}
+    codec = TreeBpe(ranks, SPLIT_PATTERN)
+    (ids,) = codec.encode(["ababab 0 a"])
+    assert array("I", ids).tolist() == [0x10FFFF, 0xDC00, *(0xD7F0 + b for b in b" 0 a")]
+    assert codec.decode(array("I", ids).tolist()) == b"ababab 0 a"
+
+
 def test_packing_keeps_every_token_once_without_padding(docs, texts, folder):
     path = os.path.join(folder, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
