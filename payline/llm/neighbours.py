op9_nearest_vectors: search a block for many queries at once

Symptom: The search took 1225 CPU seconds a GB on 51,282 vectors, 1046 of them in Python.
Evidence: Each query went through its own lookups over a block's codes, and on these 64-dimensional vectors the error bound kept 96 % of the rows, so almost every cosine was computed one query at a time.
Fix: Groups of 64 queries estimate by one matrix product with the one-bit codes; a second product ranks the rows that the bound keeps, and only the few that can be among the nearest get exact cosines.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 227 -> 162 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6297 -> 1033 s, shuffle 3.45 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 182 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 194 -> 166 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,6 +11,11 @@ from pyspark.sql.window import Window
 # Rows of a block of candidates, and of a block of queries: what one task holds in memory.
 BLOCK = 2048
 QUERY_BLOCK = 4096
+# Queries that meet the rows of a block in one matrix product, and pairs whose exact cosines are computed at once.
+TOGETHER = 64
+PAIRS = 512
+# Far above the rounding error of a matrix product of unit vectors.
+ROUNDING = 1e-9
 # Width of the error bound in standard deviations of the estimate.
 WIDTH = 4.0
 
@@ -38,13 +41,10 @@ class OneBitCodes:
         self.fit = np.abs(turned).sum(axis=1) / np.sqrt(self.dim)
         self.error = WIDTH * np.sqrt(np.maximum(1 - self.fit**2, 0) / self.fit**2 / max(self.dim - 1, 1))
 
-    def estimates(self, turned_query: np.ndarray) -> np.ndarray:
-        """Estimated inner products of one rotated unit query with all vectors, by a table over each byte of the codes."""
-        padded = np.zeros(self.bits.shape[1] * 8)
-        padded[: self.dim] = turned_query
-        signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
-        table = padded.reshape(-1, 8) @ signs.T
-        return table[np.arange(len(table)), self.bits].sum(axis=1) / np.sqrt(self.dim) / self.fit
+    def estimates(self, turned_queries: np.ndarray) -> np.ndarray:
+        """Estimated inner products of rotated unit queries, one a row, with all vectors, one a column."""
+        signs = np.unpackbits(self.bits, axis=1, count=self.dim) * 2.0 - 1
+        return turned_queries @ signs.T / (np.sqrt(self.dim) * self.fit)
 
 
 def rotation(dim: int, seed: int = 7) -> np.ndarray:
@@ -52,13 +52,20 @@ def rotation(dim: int, seed: int = 7) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((dim, dim)))[0]
 
 
-def exact_cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Cosines in double precision; equal vectors give equal values."""
-    return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
+def exact_cosines(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Cosine of each query with the vector in the same row, in double precision; equal vectors give equal values."""
+    return (vectors * queries).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((queries * queries).sum(axis=1)))
+
+
+def kth_largest(values: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th largest value of each row, as a column; minus infinity if rows have no more than ``k``."""
+    if values.shape[1] <= k:
+        return np.full((len(values), 1), -np.inf)
+    return np.partition(values, -k, axis=1)[:, [-k]]
 
 
-def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[tuple[int, int, float]]:
-    """(query id, id, cosine) of each query's nearest rows of one block, ties included up to ``k`` rows in all."""
+def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``query_id``, ``id`` and ``score`` of each query's nearest rows of one block, ties included up to ``k`` rows in all."""
     vectors = np.stack(rows["vector"].to_numpy()).astype(float)
     ids = rows["id"].to_numpy()
     order = np.lexsort((ids, *vectors.T[::-1]))
@@ -69,17 +76,32 @@ def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iterator[
     keep = np.arange(len(ids)) - first <= k
     vectors, ids = vectors[keep], ids[keep]
     turn = rotation(vectors.shape[1])
-    codes = OneBitCodes(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), turn)
-    for query_id, vector in zip(queries["id"], queries["vector"], strict=True):
-        query = np.asarray(vector, float)
-        estimate = codes.estimates(query / np.linalg.norm(query) @ turn)
-        others = ids != query_id
-        low = np.where(others, estimate - codes.error, -np.inf)
-        bound = np.partition(low, -k)[-k] if len(low) > k else -np.inf
-        chosen = np.flatnonzero(others & (estimate + codes.error >= bound))
-        cosine = exact_cosines(query, vectors[chosen])
-        for i in np.lexsort((ids[chosen], -cosine))[:k]:
-            yield query_id, ids[chosen[i]], cosine[i]
+    lengths = np.linalg.norm(vectors, axis=1)
+    codes = OneBitCodes(vectors / lengths[:, None], turn)
+    found = []
+    for at in range(0, len(queries), TOGETHER):
+        query_ids = queries["id"].to_numpy()[at : at + TOGETHER]
+        wanted = np.stack(queries["vector"].to_numpy()[at : at + TOGETHER]).astype(float)
+        unit = wanted / np.linalg.norm(wanted, axis=1, keepdims=True)
+        estimate = codes.estimates(unit @ turn)
+        others = query_ids[:, None] != ids
+        bound = kth_largest(np.where(others, estimate - codes.error, -np.inf), k)
+        chosen = others & (estimate + codes.error >= bound)
+
+        # A product with every row that one of these queries chose leaves few pairs to compute exactly.
+        some = np.flatnonzero(chosen.any(axis=0))
+        chosen = chosen[:, some]
+        product = np.where(chosen, unit @ vectors[some].T / lengths[some], -np.inf)
+        query, row = np.nonzero(chosen & (product >= kth_largest(product, k) - ROUNDING))
+        row = some[row]
+        score = np.empty(len(row))
+        for i in range(0, len(row), PAIRS):
+            score[i : i + PAIRS] = exact_cosines(wanted[query[i : i + PAIRS]], vectors[row[i : i + PAIRS]])
+        order = np.lexsort((ids[row], -score, query))
+        place = np.arange(len(order)) - np.searchsorted(query, query[order])
+        best = order[place < k]
+        found.append(pd.DataFrame({"query_id": query_ids[query[best]], "id": ids[row[best]], "score": score[best]}))
+    return pd.concat(found)
 
 
 def nearest(queries: DataFrame, rows: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -88,8 +110,8 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, key: str = "vec_id", ve
     Returns ``query_id``, ``rank`` from 1, ``key`` and ``score``; ties go to the smaller
     key, and queries with fewer candidates get them all. Every block of
     queries meets every block of rows in one task of bounded size, which ranks
-    its rows by one-bit codes and computes exact cosines for all whose error
-    bound reaches the k-th best. Blocks are dealt by hash, so equal vectors or
+    its rows by one-bit codes and reranks all whose error bound reaches the
+    k-th best. Blocks are dealt by hash, so equal vectors or
     keys don't pile up.
 
     Vectors that :func:`usable` rejects, vectors of another length than the
@@ -114,8 +136,7 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, key: str = "vec_id", ve
     right = rows.withColumn("r", block(row_blocks)).withColumn("q", every(query_blocks))
 
     def searched(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        found = list(search_block(a, b, k)) if len(a) and len(b) else []
-        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype({"query_id": "int64", "id": "int64", "score": "float64"})
+        return search_block(a, b, k) if len(a) and len(b) else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
 
     cells = left.groupBy("dim", "q", "r").cogroup(right.groupBy("dim", "q", "r"))
     found = cells.applyInPandas(searched, "query_id long, id long, score double").groupBy("query_id", "id").agg(F.max("score").alias("score"))

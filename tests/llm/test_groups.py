@@ -6,9 +6,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
+from payline.llm import neighbours
 from payline.llm.components import connected_components
 from payline.llm.neighbours import nearest
 from payline.llm.prefix_hashes import PrefixHash, edit, fingerprint_with_next, likeness, span_length
@@ -181,3 +183,28 @@ def test_nearest_vectors_match_brute_force(spark):
     got = nearest(frame.where("vec_id % 20 = 0"), frame, 5).collect()
     assert {(r.query_id, r.rank): r.vec_id for r in got} == expected
     assert nearest(frame.limit(0), frame, 5).count() == 0
+
+
+def test_nearest_vectors_with_repeated_null_and_parallel_rows(spark):
+    base = (np.random.default_rng(5).integers(-9, 10, (30, 8)) + 0.5).tolist()
+    rows = list(enumerate(base))
+    rows += [(100 + i, [x * 2.0**i for x in base[0]]) for i in range(9)]  # equal cosines: ties go to the smaller key
+    rows += [(3, base[4]), (200, base[0][:5]), (201, base[1][:5])]
+    frame = spark.createDataFrame([*rows, *rows[:10], (None, base[0])], "vec_id long, embedding array<double>")
+    expected = defaultdict(dict)
+    for q, a in rows:
+        scores = [(-float(np.dot(a, v) / np.linalg.norm(a) / np.linalg.norm(v)), i) for i, v in rows if i != q and len(v) == len(a)]
+        for s, i in sorted((round(s, 12), i) for s, i in scores)[:4]:
+            expected[q][i] = min(s, expected[q].get(i, 2))
+    expected = {(q, rank): i for q, near in expected.items() for rank, (_, i) in enumerate(sorted((s, i) for i, s in near.items())[:4], 1)}
+    got = nearest(frame, frame, 4).collect()
+    assert len(got) == len(expected) and {(r.query_id, r.rank): r.vec_id for r in got} == expected
+
+
+def test_few_cosines_are_computed_exactly(monkeypatch):
+    pairs, exact = [], neighbours.exact_cosines
+    monkeypatch.setattr(neighbours, "exact_cosines", lambda a, b: pairs.append(len(b)) or exact(a, b))
+    vectors = list(np.random.default_rng(6).standard_normal((1000, 24)))
+    rows = pd.DataFrame({"id": range(1000), "vector": vectors})
+    found = neighbours.search_block(rows[:100], rows, 5)
+    assert len(found) == 500 and sum(pairs) < 600
