form_value_periods: order a cell's versions with one shuffle

Symptom: The periods shuffled 186 MB for 46 MB of history and took 412 CPU seconds a GB.
Evidence: The plan grouped all versions by cell and day twice and joined them back, with 6 exchanges and 9 sorts, although most cells have about one version a day, so the rows by day were nearly as many as the versions.
Fix: Windows over whole cells share one exchange and one sort. Only cells with over a thousandth of all rows, or over 500,000, still go by days; a count by hash buckets finds them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 473 -> 305 s, shuffle 1.92 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.76 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 1686 -> 800 s, shuffle 11.68 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 4.57 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 442 -> 337 s, shuffle 1.78 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.75 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 419 -> 202 MB.

@@ -1,9 +1,9 @@
 """What the two clocks of the form history tell: periods of equal value, and values that came too late.
 
 A version has the time of its input (``input_date``) and that of its arrival
-(``date_histo``). Both functions order a cell's versions within each day by a
-window, and across days over one row a day, so a cell with a large share of
-all versions is spread over its days.
+(``date_histo``). Cells with more versions than one task should order are
+spread over their days: a window orders the versions within each day, and one
+row a day those across days. Late values are found that way in all cells.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payline.operators.ordering import by_group_size
 from payline.schemas import FORM_KEY
 
 DAY_KEY = [*FORM_KEY, "day"]
@@ -21,7 +22,36 @@ def value_periods(history: DataFrame) -> DataFrame:
 
     Of versions with one input time the highest ``id_histo`` counts. Neighbours
     with the same text, NULL included, form one period; the last stays open.
+    Versions without a whole key are left out.
     """
+    return by_group_size(history, FORM_KEY, _periods_by_cell, _periods_by_day)
+
+
+def _periods_by_cell(history: DataFrame) -> DataFrame:
+    """Periods from windows over whole cells, which share one shuffle and one sort."""
+    cell = Window.partitionBy(*FORM_KEY)
+    in_time = cell.orderBy("input_date")
+    rows = history.select(*FORM_KEY, "id_histo", "input_date", "input_value").dropna(subset=FORM_KEY)
+    rows = rows.withColumn("next_time", F.lead("input_date").over(cell.orderBy("input_date", "id_histo", "input_value")))
+    rows = rows.where(~F.col("next_time").eqNullSafe(F.col("input_date")))
+    every_row = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = F.struct("input_value")  # tells a NULL in the version before from no such version
+    rows = rows.withColumns(
+        {"before": F.lag(held).over(in_time), "place": F.row_number().over(in_time), "total": F.count(F.lit(1)).over(every_row)}
+    )
+    starts = rows.where(F.col("before").isNull() | (F.col("before") != held))
+    starts = starts.withColumns({"valid_to": F.lead("input_date").over(in_time), "next_place": F.lead("place").over(in_time)})
+    return starts.where(F.col("input_date").isNotNull()).select(
+        *FORM_KEY,
+        F.col("input_date").alias("valid_from"),
+        "valid_to",
+        F.col("input_value").alias("value"),
+        (F.coalesce("next_place", F.col("total") + 1) - F.col("place")).alias("versions"),
+    )
+
+
+def _periods_by_day(history: DataFrame) -> DataFrame:
+    """The same periods from windows over each cell's days."""
     newest = history.groupBy(*FORM_KEY, "input_date").agg(F.max(F.struct("id_histo", F.struct("input_value").alias("held"))).alias("v"))
     rows = newest.select(*FORM_KEY, "input_date", F.to_date("input_date").alias("day"), "v.held")
     in_day = Window.partitionBy(*DAY_KEY).orderBy("input_date")

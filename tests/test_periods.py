@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from payline.operators import periods, titles
+from payline.operators import ordering, periods, titles
 from payline.operators.numbering import number_rows
 from payline.plans import load, reports, rollback
 from payline.plans.sql import statement
@@ -35,6 +35,40 @@ def test_a_value_over_several_days_is_one_period(spark):
     assert got == [(times[0], times[1], "7", 1), (times[1], times[5], None, 4), (times[5], None, "5", 1)]
 
 
+@pytest.mark.parametrize("largest", [ordering.LARGEST_GROUP, 2])
+def test_periods_of_large_repeated_and_incomplete_versions(spark, monkeypatch, largest):
+    monkeypatch.setattr(ordering, "LARGEST_GROUP", largest)
+    times = [dt.datetime(2026, 1, 1 + i // 2, i % 2) for i in range(6)]
+    large, small, early = (0, 1, 1), (0, 1, 2), (0, 2, 1)
+    rows = [history_row(i, large, t, v, input_date=t) for i, (t, v) in enumerate(zip(times, "aabbba", strict=True))]
+    rows += [history_row(5, large, times[5], "b"), rows[0], history_row(9, small, times[0], None)]
+    rows += [history_row(10 + i, (None, 1, 1), t, "a") for i, t in enumerate(times)]
+    # A value without input time starts no period, but goes on to the next versions with it.
+    rows += [history_row(20 + i, early, None, "a") for i in range(2)] + [history_row(22 + i, early, t, v) for i, (t, v) in enumerate(zip(times, "aab", strict=False))]
+    got = {tuple(r) for r in periods.value_periods(history(spark, rows)).collect()}
+    assert got == {
+        (*large, times[0], times[2], "a", 2),
+        (*large, times[2], None, "b", 4),
+        (*small, times[0], None, None, 1),
+        (*early, times[2], None, "b", 1),
+    }
+
+
+def test_periods_shuffle_the_history_once(spark):
+    result = rollback.form_value_periods(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_only_large_groups_are_divided(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") % 4 > 0, F.col("id")).alias("key"), "id")
+    how = {name: lambda df, name=name: df.withColumn("how", F.lit(name)) for name in ("whole", "divided")}
+    found = ordering.by_group_size(rows, ["key"], how["whole"], how["divided"])
+    assert found.count() == found.select("id").distinct().count() == 40_000
+    counts = {(r.large, r.how): r["count"] for r in found.groupBy(F.col("key").isNull().alias("large"), "how").count().collect()}
+    assert counts[True, "divided"] == 10_000 and (True, "whole") not in counts
+    assert counts[False, "whole"] > 10 * counts[False, "divided"]
+
+
 def test_a_late_value_stands_until_the_next_arrival(spark):
     cell, day = (0, 1, 1), dt.datetime(2026, 1, 5)
     hours = [day + dt.timedelta(hours=h) for h in range(60)]
