@@ -1,11 +1,15 @@
-"""Form-history views and rollback against DuckDB statements over the same tables."""
+"""Form-history views and rollback against DuckDB statements over the same tables, and the trail of changes by hand."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from payline.operators import ordering
+from payline.operators.history import change_trail
 from payline.plans import rollback
 from payline.plans.sql import statement
+from tests.builders import history, history_row
 from tests.compare import assert_agree, duck
 
 NAMES = ["changed_form_keys", "latest_form_version", "form_values_as_of", "restore_to_cutoff", "purge_history",
@@ -17,3 +21,29 @@ NAMES = ["changed_form_keys", "latest_form_version", "form_values_as_of", "resto
 def test_matches_duckdb(spark, name, dataset):
     base = os.path.join(os.environ["TEST_DATA_DIR"], dataset)
     assert_agree(lambda: getattr(rollback, name)(spark, base), duck(base), statement(name))
+
+
+@pytest.mark.parametrize("largest", [ordering.LARGEST_GROUP, 2])
+def test_trail_of_large_repeated_and_incomplete_versions(spark, monkeypatch, largest):
+    monkeypatch.setattr(ordering, "LARGEST_GROUP", largest)
+    times = [dt.datetime(2026, 1, 1 + i // 2, i % 2) for i in range(5)]
+    large, keyless = (0, 1, 1), (None, 1, 2)
+    rows = [history_row(i, large, t, v, input_date=t) for i, (t, v) in enumerate(zip(times, ["a", "A", None, None, "b"], strict=True))]
+    rows += [rows[1], history_row(5, large, None, "z"), history_row(6, (0, 1, 2), times[0], None)]
+    rows += [history_row(7 + i, keyless, t, v) for i, (t, v) in enumerate(zip(times, "xxy", strict=False))]
+    got = sorted((r.id_histo, r.change, r.old_value, r.new_value) for r in change_trail(history(spark, rows)).collect())
+    assert got == [
+        (0, "changed", "z", "a"),
+        (1, "changed", "a", "A"),
+        (2, "cleared", "A", None),
+        (4, "set", None, "b"),
+        (5, "first", None, "z"),
+        (6, "first", None, None),
+        (7, "first", None, "x"),
+        (9, "changed", "x", "y"),
+    ]
+
+
+def test_trail_shuffles_the_history_once(spark):
+    result = rollback.form_change_trail(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    assert result._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -1,6 +1,7 @@
 """Randomised checks of the timeline rules against direct Python versions of them."""
 
 import datetime as dt
+from unittest import mock
 
 from hypothesis import HealthCheck, given, settings
 from pyspark.sql import functions as F
@@ -105,15 +106,18 @@ def test_end_dates_match_direct_rule_and_are_idempotent(spark, rows):
 def test_neighbours_match_one_window_per_group(spark, rows):
     from pyspark.sql import Window
 
-    from payline.operators.ordering import neighbours
+    from payline.operators import ordering
 
     df = compensation(spark, rows)
     keys, order = ["personnel_number", "payroll_type"], ["award_date", "modification_date", "compensation_id"]
     window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     plain = df.select("compensation_id", F.lead("award_date").over(window), F.lag("end_date").over(window))
-    found = neighbours(df, keys, order, {"next_award": ("award_date", "next"), "prev_end": ("end_date", "prev")})
-    found = found.select("compensation_id", "next_award", "prev_end")
-    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, found.collect()), key=str)
+    expected = sorted(map(tuple, plain.collect()), key=str)
+    for largest in (ordering.LARGEST_GROUP, 1):
+        with mock.patch.object(ordering, "LARGEST_GROUP", largest):
+            found = ordering.neighbours(df, keys, order, {"next_award": ("award_date", "next"), "prev_end": ("end_date", "prev")})
+        found = found.select("compensation_id", "next_award", "prev_end")
+        assert sorted(map(tuple, found.collect()), key=str) == expected
 
 
 def test_large_groups_close_like_small_ones(spark, monkeypatch):
