op9_nearest_vectors: count vectors without shuffling them

Symptom: All vectors were shuffled three times, 69 MB for 13 MB of input.
Evidence: One of the three shuffles only removed repeated rows before a count that sizes the blocks, and its result was thrown away.
Fix: Rows are counted before repeats are removed; with repeats, blocks are less full. The search still works on rows without repeats.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 227 -> 162 s, shuffle 0.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6297 -> 1033 s, shuffle 3.45 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 182 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 194 -> 166 s, shuffle 0.09 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -122,9 +122,11 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, key: str = "vec_id", ve
         v = F.col(vector)
         return df.where(usable(v) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), v.cast("array<double>").alias("vector"), F.size(v).alias("dim"))
 
-    queries, rows = plain(queries).dropDuplicates(), plain(rows).dropDuplicates()
+    queries, rows = plain(queries), plain(rows)
+    # Counted with their repeats, which shuffles no vectors; with repeats blocks are less full.
     row_blocks = rows.count() // BLOCK + 1
     query_blocks = queries.count() // QUERY_BLOCK + 1
+    queries, rows = queries.dropDuplicates(), rows.dropDuplicates()
 
     def block(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")

@@ -208,3 +208,11 @@ def test_few_cosines_are_computed_exactly(monkeypatch):
     rows = pd.DataFrame({"id": range(1000), "vector": vectors})
     found = neighbours.search_block(rows[:100], rows, 5)
     assert len(found) == 500 and sum(pairs) < 600
+
+
+def test_counting_vectors_shuffles_none(spark, monkeypatch):
+    frame = spark.range(300).selectExpr("id as vec_id", "transform(sequence(1, 8), i -> cast(sin(id * i + 1) as float)) as embedding")
+    plans, count = [], type(frame).count
+    monkeypatch.setattr(type(frame), "count", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or count(df))
+    nearest(frame, frame, 3)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
